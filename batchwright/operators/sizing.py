@@ -1,0 +1,25 @@
+"""Broadcast decisions backed by a size check.
+
+A side is broadcast only when its row count is proven small: either by
+construction (one row per market) or by a bounded count taken here. Anything
+larger is left to Spark, which then shuffles both sides (sort-merge join) and
+lets adaptive execution split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (tag dictionary, campaigns, account managers) stay far below
+# this; a dictionary that grows past it is joined by shuffle instead.
+DIMENSION_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows, so the check costs little
+    even when the answer is no."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,55 @@
+"""Compare a Spark job with SQL evaluated by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+CRM_TABLES = ("tags", "model_tags", "entities", "cases", "contacts", "campaigns",
+              "campaign_targets", "approvals", "account_managers")
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in CRM_TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def normalized(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def assert_same_rows(df, tables_dir: str, sql: str) -> None:
+    """The Spark result and the SQL result hold the same multiset of rows, with
+    the same column names in the same order."""
+    cols, expected = duckdb_rows(tables_dir, sql)
+    assert list(df.columns) == cols, (df.columns, cols)
+    got = normalized(df.collect())
+    want = normalized(expected)
+    if got != want:
+        missing = list((want - got).items())[:5]
+        extra = list((got - want).items())[:5]
+        raise AssertionError(f"rows differ: {sum((want - got).values())} missing, "
+                             f"{sum((got - want).values())} extra; "
+                             f"missing e.g. {missing}; extra e.g. {extra}")
