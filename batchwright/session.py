@@ -73,3 +73,31 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     path = os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
     os.makedirs(path, exist_ok=False)
     return path
+
+
+_SHIPPED_KEY = "batchwright.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor.
+
+    Jobs with Python code on the executors (workbook codecs, stateful stream
+    operators) call this first. When the package is already installed on the
+    cluster nothing is needed, but shipping a zip through ``addPyFile`` works
+    everywhere and happens once per application."""
+    import importlib.util
+    import zipfile
+
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    spec = importlib.util.find_spec("batchwright")
+    package_dir = os.path.dirname(spec.origin)
+    archive = os.path.join(tempfile.mkdtemp(prefix="batchwright-pkg-"), "batchwright.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")
