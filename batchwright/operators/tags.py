@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwright.constants import (BATCH_PREFIX, CATEGORY_BATCH, CATEGORY_COUNTRY,
@@ -40,36 +40,59 @@ def model_type_filter(model_tags: DataFrame, model_type: str) -> DataFrame:
 
 
 def live_tag_dictionary(tags: DataFrame) -> DataFrame:
-    """Live tags as ``(tag_id, name, tag_category_id)``, broadcast when small."""
-    return bounded_broadcast(
-        live_rows(tags).select(F.col("id").alias("tag_id"), "name", "tag_category_id"))
+    """Live tags as ``(tag_id, name, tag_category_id, name_rank)``, broadcast when
+    small. ``name_rank`` numbers the distinct names in binary order, so the
+    greatest name of a group is the name of its greatest rank: maxima can be
+    taken over integers (hash aggregation) instead of strings (sort
+    aggregation)."""
+    live = live_rows(tags).select(F.col("id").alias("tag_id"), "name", "tag_category_id")
+    ranked = live.withColumn("name_rank", F.dense_rank().over(Window.orderBy("name")))
+    return bounded_broadcast(ranked)
+
+
+def rank_names(dictionary: DataFrame) -> DataFrame:
+    """``name_rank -> name`` for mapping maxima of ranks back to names."""
+    return F.broadcast(dictionary.select("name_rank", "name").distinct())
 
 
 def tag_link_join(model_tags: DataFrame, tags: DataFrame,
                   model_type: str | None = None) -> DataFrame:
     """Live links joined to live tags: ``id, model_type, model_id, tag_id, name,
     tag_category_id``. Links to unknown or deleted tags drop out."""
+    return _ranked_links(model_tags, live_tag_dictionary(tags), model_type).select(
+        "id", "model_type", "model_id", "tag_id", "name", "tag_category_id")
+
+
+def _ranked_links(model_tags: DataFrame, dictionary: DataFrame,
+                  model_type: str | None) -> DataFrame:
     links = live_rows(model_tags)
     if model_type is not None:
         links = model_type_filter(links, model_type)
-    links = links.select("id", "model_type", "model_id", "tag_id")
-    return links.join(live_tag_dictionary(tags), "tag_id").select(
-        "id", "model_type", "model_id", "tag_id", "name", "tag_category_id")
+    return links.select("id", "model_type", "model_id", "tag_id").join(dictionary, "tag_id")
+
+
+_RANKED = {"country": CATEGORY_COUNTRY, "region": CATEGORY_REGION, "batch": CATEGORY_BATCH}
+# EDU/GOV reasons coded by their binary order, so the greatest code is the greatest name.
+_REASON_CODES = {name: code for code, name in enumerate(sorted(UNQ_REASON_TAGS), start=1)}
+
+
+def _decisions(entries_source) -> F.Column:
+    # One entry per distinct link (tag id, link id), ordered by tag id.
+    entries = F.array_sort(F.collect_set(entries_source))
+    return F.when(F.size(entries) > 0,
+                  F.array_join(F.transform(entries, lambda e: e["name"]), ", "))
 
 
 def _profile_aggregates(columns: Iterable[str]) -> list:
     name, cat = F.col("name"), F.col("tag_category_id")
-    decision = F.when(cat == CATEGORY_DECISION, F.struct("tag_id", "id", "name"))
-    entries = F.array_sort(F.collect_set(decision))
     exprs = {
         "country": F.max(F.when(cat == CATEGORY_COUNTRY, name)),
         "region": F.max(F.when(cat == CATEGORY_REGION, name)),
         "batch": F.max(F.when(cat == CATEGORY_BATCH, name)),
         "unq_reason": F.max(F.when(name.isin(*UNQ_REASON_TAGS), name)),
         "investigation_on_hold": F.max(F.when(name == ON_HOLD_TAG, name)),
-        # One entry per distinct link (tag id, link id), ordered by tag id.
-        "decisions": F.when(F.size(entries) > 0,
-                            F.array_join(F.transform(entries, lambda e: e["name"]), ", ")),
+        "decisions": _decisions(F.when(cat == CATEGORY_DECISION,
+                                       F.struct("tag_id", "id", "name"))),
     }
     return [exprs[c].alias(c) for c in columns]
 
@@ -77,7 +100,7 @@ def _profile_aggregates(columns: Iterable[str]) -> list:
 def profile_from_links(tagged_links: DataFrame,
                        columns: Iterable[str] = PROFILE_COLUMNS) -> DataFrame:
     """Pivot tagged links (``id, model_id, tag_id, name, tag_category_id``) into
-    one profile row per ``model_id``."""
+    one profile row per ``model_id``, comparing names directly."""
     return tagged_links.groupBy("model_id").agg(*_profile_aggregates(columns))
 
 
@@ -85,15 +108,53 @@ def tag_profile(model_tags: DataFrame, tags: DataFrame, model_type: str,
                 columns: Iterable[str] = PROFILE_COLUMNS,
                 records: DataFrame | None = None) -> DataFrame:
     """Profile of every record of ``model_type`` with at least one live link to a
-    live tag. ``records`` (a one-column frame of ids) restricts the pivot to
-    those records before aggregating, which keeps the shuffle proportional to
-    the records a job actually needs."""
-    links = tag_link_join(model_tags, tags, model_type)
+    live tag: ``model_id`` and the requested ``columns``.
+
+    ``records`` (a one-column frame of ids) restricts the pivot to those
+    records before aggregating, which keeps the shuffle proportional to the
+    records a job actually needs. Names are aggregated as ranks and looked up
+    afterwards in the broadcast dictionary."""
+    columns = list(columns)
+    dictionary = live_tag_dictionary(tags)
+    links = _ranked_links(model_tags, dictionary, model_type)
     if records is not None:
         key = records.columns[0]
         links = links.join(records.select(F.col(key).alias("model_id")), "model_id",
                            "left_semi")
-    return profile_from_links(links, columns)
+    name, cat, rank = F.col("name"), F.col("tag_category_id"), F.col("name_rank")
+    aggs = []
+    for c in columns:
+        if c in _RANKED:
+            aggs.append(F.max(F.when(cat == _RANKED[c], rank)).alias(f"_{c}_rank"))
+        elif c == "unq_reason":
+            code = None
+            for reason, value in _REASON_CODES.items():
+                code = (F.when(name == reason, F.lit(value)) if code is None
+                        else code.when(name == reason, F.lit(value)))
+            aggs.append(F.max(code).alias("_unq_code"))
+        elif c == "investigation_on_hold":
+            aggs.append(F.max(F.when(name == ON_HOLD_TAG, F.lit(1))).alias("_on_hold"))
+        elif c == "decisions":
+            aggs.append(_decisions(F.when(cat == CATEGORY_DECISION,
+                                          F.struct("tag_id", "id", "name"))).alias("decisions"))
+        else:
+            raise ValueError(f"unknown profile column {c!r}")
+    out = links.groupBy("model_id").agg(*aggs)
+    names = rank_names(dictionary)
+    for c in columns:
+        if c in _RANKED:
+            lookup = names.select(F.col("name_rank").alias(f"_{c}_rank"), F.col("name").alias(c))
+            out = out.join(lookup, f"_{c}_rank", "left")
+    reason = None
+    for reason_name, value in _REASON_CODES.items():
+        reason = (F.when(F.col("_unq_code") == value, F.lit(reason_name)) if reason is None
+                  else reason.when(F.col("_unq_code") == value, F.lit(reason_name)))
+    select = {
+        "unq_reason": reason,
+        "investigation_on_hold": F.when(F.col("_on_hold") == 1, F.lit(ON_HOLD_TAG)),
+    }
+    return out.select("model_id", *[select[c].alias(c) if c in select else F.col(c)
+                                    for c in columns])
 
 
 def tag_category_pivot(model_tags: DataFrame, tags: DataFrame, model_type: str) -> DataFrame:
