@@ -67,12 +67,13 @@ CASE_ORDER = ("entity_id", "case_id", "machines_approved_for_engagement",
 def case_export_rows(cases: DataFrame, model_tags: DataFrame, tags: DataFrame,
                      approvals: DataFrame, managers: DataFrame, batches: DataFrame,
                      settings: ExportSettings = ExportSettings(),
-                     markets: Sequence[str] = MARKETS) -> DataFrame:
+                     markets: Sequence[str] = MARKETS, numbered: bool = True) -> DataFrame:
     """Import rows for every pair of a live case and an approval row with its
     exact ``case_id``, where the case's own country tag is a market.
 
     ``batches`` holds ``market, batch_no``: the number each market exports
-    under. ``file_row`` numbers each market's rows in workbook order."""
+    under. ``file_row`` numbers each market's rows in workbook order; jobs that
+    only count rows pass ``numbered=False`` and get NULL instead."""
     sheet = distinct_approvals(approvals).where(F.col("case_id").isNotNull()).select(
         "case_id", "machines_approved_for_engagement", "approved_machines_quantity",
         "all_time_machines", "sheet_file", "sheet_row")
@@ -110,8 +111,9 @@ def case_export_rows(cases: DataFrame, model_tags: DataFrame, tags: DataFrame,
         # sort keys kept until numbered
         "machines_approved_for_engagement", "approved_machines_quantity", "all_time_machines",
     )
-    numbered = number_rows(out, ["market"], CASE_ORDER, "file_row")
-    return numbered.select(*CASE_EXPORT_COLUMNS)
+    if not numbered:
+        return out.withColumn("file_row", F.lit(None).cast("int")).select(*CASE_EXPORT_COLUMNS)
+    return number_rows(out, ["market"], CASE_ORDER, "file_row").select(*CASE_EXPORT_COLUMNS)
 
 
 CASE_EXPORT_COLUMNS = (
@@ -152,14 +154,18 @@ def contact_candidates(contacts: DataFrame, cases: DataFrame, model_tags: DataFr
 
 def contact_export_rows(contacts: DataFrame, cases: DataFrame, model_tags: DataFrame,
                         tags: DataFrame, approvals: DataFrame, batches: DataFrame,
-                        include_batched: bool = False) -> DataFrame:
+                        include_batched: bool = False, numbered: bool = True) -> DataFrame:
     """Contact import rows of every market: ``market, batch_no, file_row,
-    entity_id, contact_id, contact_tags``, each contact once."""
+    entity_id, contact_id, contact_tags``, each contact once (``file_row`` is
+    NULL unless ``numbered``)."""
     people = contact_candidates(contacts, cases, model_tags, tags, approval_keys(approvals),
                                 include_batched)
     rows = (people.join(_market_batches(batches), F.col("country") == F.col("_market"))
             .select(F.col("_market").alias("market"), "batch_no", "entity_id", "contact_id",
                     outreach_tag_string("country", "region", "batch_no").alias("contact_tags")))
+    if not numbered:
+        return rows.withColumn("file_row", F.lit(None).cast("int")).select(
+            *CONTACT_EXPORT_COLUMNS)
     return number_rows(rows, ["market"], ["entity_id", "contact_id"], "file_row").select(
         *CONTACT_EXPORT_COLUMNS)
 

@@ -16,10 +16,17 @@ from pyspark.sql import functions as F
 DIMENSION_ROW_LIMIT = 100_000
 
 
+# Answers already measured in this process, by the plan's semantic hash and limit:
+# the same dictionary read by several steps of a job is counted once.
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
     The count reads at most ``max_rows + 1`` rows, so the check costs little
     even when the answer is no."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df

@@ -320,7 +320,7 @@ def approved_quantity_quantiles(spark: SparkSession, tables_dir: str,
     """Approximate median and 90th percentile of approved quantities per market
     in the next case export (Greenwald-Khanna sketches merged across tasks)."""
     q = F.col("revenue_opportunity_invoice_item_0_quantity")
-    rows = case_rows(spark, tables_dir).where(q.isNotNull())
+    rows = case_rows(spark, tables_dir, numbered=False).where(q.isNotNull())
     return (rows.groupBy("market")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.percentile_approx(q, [0.5, 0.9], accuracy).alias("p"))
@@ -340,7 +340,7 @@ def approval_funnel(spark: SparkSession, tables_dir: str,
                             records=live_matched.select("id"))
     in_market = (live_matched.join(countries.withColumnRenamed("model_id", "id"), "id")
                  .where(F.col("country").isin(*markets)))
-    cases_out = case_rows(spark, tables_dir)
+    cases_out = case_rows(spark, tables_dir, numbered=False)
     stages = [
         ("approval_rows", sheet.agg(F.count(F.lit(1)))),
         ("distinct_keys", keys.agg(F.count(F.lit(1)))),
@@ -349,7 +349,8 @@ def approval_funnel(spark: SparkSession, tables_dir: str,
         ("keys_in_market", in_market.agg(F.countDistinct("case_id"))),
         ("case_export_rows", cases_out.agg(F.count(F.lit(1)))),
         ("case_export_entities", cases_out.agg(F.countDistinct("entity_id"))),
-        ("contact_export_rows", contact_rows(spark, tables_dir).agg(F.count(F.lit(1)))),
+        ("contact_export_rows",
+         contact_rows(spark, tables_dir, numbered=False).agg(F.count(F.lit(1)))),
     ]
     frames = [df.select(F.lit(name).alias("stage"), F.col(df.columns[0]).cast("bigint")
                         .alias("n")) for name, df in stages]

@@ -14,23 +14,24 @@ from batchwright.sources.tables import CrmTables
 
 
 def case_rows(spark: SparkSession, tables_dir: str, held: Sequence[str] = (),
-              numeric: bool = False, settings: ExportSettings = ExportSettings()) -> DataFrame:
+              numeric: bool = False, settings: ExportSettings = ExportSettings(),
+              numbered: bool = True) -> DataFrame:
     """Case import rows under each market's next batch number."""
     t = CrmTables(spark, tables_dir)
     batches = plan(spark, tables_dir, held, numeric).select(
         "market", F.col("next_batch_no").alias("batch_no"))
     return ops.case_export_rows(t.cases, t.model_tags, t.tags, t.approvals,
-                                t.account_managers, batches, settings)
+                                t.account_managers, batches, settings, numbered=numbered)
 
 
 def contact_rows(spark: SparkSession, tables_dir: str, next_batch: bool = False,
-                 include_batched: bool = False) -> DataFrame:
+                 include_batched: bool = False, numbered: bool = True) -> DataFrame:
     """Contact import rows under each market's current (or next) batch number."""
     t = CrmTables(spark, tables_dir)
     number = "next_batch_no" if next_batch else "batch_no"
     batches = plan(spark, tables_dir).select("market", F.col(number).alias("batch_no"))
     return ops.contact_export_rows(t.contacts, t.cases, t.model_tags, t.tags, t.approvals,
-                                   batches, include_batched)
+                                   batches, include_batched, numbered)
 
 
 def case_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,10 +94,10 @@ def contact_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def next_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per market, how many case and contact rows the next run would export."""
-    cases = case_rows(spark, tables_dir).groupBy("market").agg(
+    cases = case_rows(spark, tables_dir, numbered=False).groupBy("market").agg(
         F.count(F.lit(1)).alias("n_case_rows"),
         F.countDistinct("entity_id").alias("n_case_entities"))
-    contacts = contact_rows(spark, tables_dir).groupBy("market").agg(
+    contacts = contact_rows(spark, tables_dir, numbered=False).groupBy("market").agg(
         F.count(F.lit(1)).alias("n_contact_rows"))
     # Both sides have at most one row per market.
     p = plan(spark, tables_dir)
@@ -110,9 +111,9 @@ def next_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_entity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entities of the case export with the number of their contacts the
     contact export reaches."""
-    cases = (case_rows(spark, tables_dir).where(F.col("entity_id").isNotNull())
+    cases = (case_rows(spark, tables_dir, numbered=False).where(F.col("entity_id").isNotNull())
              .groupBy("market", "entity_id").agg(F.count(F.lit(1)).alias("n_case_rows")))
-    contacts = contact_rows(spark, tables_dir).groupBy("entity_id").agg(
+    contacts = contact_rows(spark, tables_dir, numbered=False).groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("n_contacts"))
     return (cases.join(contacts, "entity_id", "left")
             .select("market", "entity_id", "n_case_rows",
