@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwright.constants import BATCH_PREFIX, ENTITY, MARKETS
-from batchwright.functions.expressions import batch_number, is_live, matching_markets
+from batchwright.functions.expressions import batch_number, matching_markets
 from batchwright.operators.sizing import bounded_broadcast
 from batchwright.operators.tags import (live_rows, live_tag_dictionary, model_type_filter,
                                         rank_names)
@@ -129,7 +129,8 @@ def market_latest_batch(latest: DataFrame, markets: Sequence[str] = MARKETS) ->
     return out.select(*cols)
 
 
-def _markets_frame(spark, markets: Sequence[str]) -> DataFrame:
+def markets_frame(spark, markets: Sequence[str]) -> DataFrame:
+    """One row per market name: a table bounded by the market list."""
     return spark.createDataFrame([(m,) for m in markets], "market string")
 
 
@@ -166,7 +167,7 @@ def market_batch_state(tags: DataFrame, model_tags: DataFrame, entities: DataFra
         winners = winners.withColumn("batch_no", batch_number("batch_name"))
     # One row per market by construction, so both sides are bounded by the
     # number of markets.
-    state = F.broadcast(_markets_frame(tags.sparkSession, markets)).join(
+    state = F.broadcast(markets_frame(tags.sparkSession, markets)).join(
         F.broadcast(winners), "market", "left")
     return _checked(state.select("market", "campaign_name", "batch_name",
                                  F.col("batch_no").cast("int").alias("batch_no")))

@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwright.constants import (BATCH_PREFIX, CASE, CATEGORY_BATCH, CONTACT, ENTITY, MARKETS,
+from batchwright.constants import (BATCH_PREFIX, CASE, CONTACT, ENTITY, MARKETS,
                                    RECORD_TYPES)
-from batchwright.operators.batches import _markets_frame
+from batchwright.operators.batches import markets_frame
 from batchwright.operators.selection import approval_keys, distinct_approvals
 from batchwright.operators.sizing import bounded_broadcast
 from batchwright.operators.tags import (batched_records, live_rows, model_type_filter,
@@ -223,7 +223,7 @@ def unbatched_contacts_by_market(spark: SparkSession, tables_dir: str,
         F.count(F.lit(1)).alias("n_contacts"),
         F.count_if(F.col("batched").isNull()).alias("n_unbatched"))
     # At most one row per market on each side.
-    return (F.broadcast(_markets_frame(spark, markets)).join(F.broadcast(counts), "market", "left")
+    return (F.broadcast(markets_frame(spark, markets)).join(F.broadcast(counts), "market", "left")
             .select("market", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                 for c in ("n_contacts", "n_unbatched")]))
 
