@@ -45,17 +45,24 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str,
     case-sensitive column name). Rows with a NULL key land in the first range,
     so nothing is lost."""
     props = dict(properties or {})
+    if partitions <= 1:
+        return spark.read.format("jdbc").options(url=url, dbtable=table, **props).load()
     bounds = (spark.read.format("jdbc").options(url=url, **props)
               .option("query", f'SELECT MIN("{key}") AS lo, MAX("{key}") AS hi FROM {table}')
               .load().collect()[0])
     lo, hi = bounds[0], bounds[1]
     reader = spark.read.format("jdbc").options(url=url, dbtable=table, **props)
-    if lo is not None and hi is not None and hi > lo and partitions > 1:
+    if lo is not None and hi is not None and hi > lo:
         reader = reader.options(partitionColumn=key, lowerBound=str(lo),
                                 upperBound=str(hi + 1), numPartitions=str(partitions))
     return reader.load()
 
 
+# Landed tables partitioned on disk: every job reads the tag links of one record
+# type, so partitioning by it lets the scan skip the other types' files.
+LANDED_PARTITIONING = {"model_tags": ("model_type",)}
+
+
 def land_tables(spark: SparkSession, url: str, landed_dir: str,
                 tables: Sequence[str] = CRM_TABLES,
                 properties: Mapping[str, str] | None = None,
@@ -64,11 +71,15 @@ def land_tables(spark: SparkSession, url: str, landed_dir: str,
     ``table_name, n_rows, n_live, n_distinct_ids`` from the landed copies."""
     reports = []
     for name in tables:
+        props = dict(properties or {})
+        # Resolving the schema reads no rows; check it before any range query.
+        _check_schema(name, spark.read.format("jdbc").options(url=url, dbtable=name, **props)
+                      .load())
         source = _check_schema(name, read_jdbc_table(spark, url, name, properties,
                                                      partitions))
         table_dir = os.path.join(landed_dir, name)
-        write_version(source, table_dir)
-        landed = read_current(spark, table_dir)
+        write_version(source, table_dir, LANDED_PARTITIONING.get(name, ()))
+        landed = read_landed(spark, landed_dir, name)
         first = landed.columns[0]
         reports.append(landed.agg(
             F.count(F.lit(1)).alias("n_rows"),
@@ -79,3 +90,11 @@ def land_tables(spark: SparkSession, url: str, landed_dir: str,
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+def read_landed(spark: SparkSession, landed_dir: str, name: str) -> DataFrame:
+    """The current landed copy of one CRM table, columns in declared order."""
+    df = read_current(spark, os.path.join(landed_dir, name), SCHEMAS[name])
+    if df is None:
+        raise FileNotFoundError(f"table {name} has not been landed in {landed_dir}")
+    return df.select(*SCHEMAS[name].fieldNames())

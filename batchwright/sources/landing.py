@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,11 +28,15 @@ def current_version(table_dir: str) -> str | None:
         return fh.read().strip() or None
 
 
-def write_version(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new version of the table and make it current."""
+def write_version(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new version of the table (partitioned on disk by
+    ``partition_by``) and make it current."""
     os.makedirs(table_dir, exist_ok=True)
     version = f"v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(os.path.join(table_dir, version))
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(os.path.join(table_dir, version))
     write_file_atomically(os.path.join(table_dir, _POINTER), version.encode("utf-8"))
     return version
 

@@ -91,3 +91,13 @@ class CrmTables:
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "CrmTables":
         return cls(spark=spark, base_dir=None, frames=dict(frames))
+
+    @classmethod
+    def from_landed(cls, spark: SparkSession, landed_dir: str,
+                    extra_dir: str | None = None) -> "CrmTables":
+        """The current landed copies of the CRM tables; approvals and account
+        managers come from ``extra_dir`` snapshots when given."""
+        from batchwright.sources.jdbc import read_landed
+
+        frames = {name: read_landed(spark, landed_dir, name) for name in CRM_TABLES}
+        return cls(spark=spark, base_dir=extra_dir, frames=frames)
