@@ -21,12 +21,18 @@ DIMENSION_ROW_LIMIT = 100_000
 _checked: dict[tuple[int, int], bool] = {}
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows, so the check costs little
-    even when the answer is no."""
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (default
+    ``DIMENSION_ROW_LIMIT``). The count reads at most ``max_rows + 1`` rows, so
+    the check costs little even when the answer is no."""
+    if max_rows is None:
+        max_rows = DIMENSION_ROW_LIMIT
     key = (df.semanticHash(), max_rows)
     if key not in _checked:
         _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _checked[key] else df
+    return _checked[key]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows."""
+    return F.broadcast(df) if is_small(df, max_rows) else df

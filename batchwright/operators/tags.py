@@ -23,7 +23,7 @@ from batchwright.constants import (BATCH_PREFIX, CATEGORY_BATCH, CATEGORY_COUNTR
                                    CATEGORY_DECISION, CATEGORY_REGION, ON_HOLD_TAG,
                                    UNQ_REASON_TAGS)
 from batchwright.functions.expressions import batch_number, is_live
-from batchwright.operators.sizing import bounded_broadcast
+from batchwright.operators.sizing import bounded_broadcast, is_small
 
 PROFILE_COLUMNS = ("country", "region", "batch", "unq_reason", "investigation_on_hold",
                    "decisions")
@@ -40,14 +40,23 @@ def model_type_filter(model_tags: DataFrame, model_type: str) -> DataFrame:
 
 
 def live_tag_dictionary(tags: DataFrame) -> DataFrame:
-    """Live tags as ``(tag_id, name, tag_category_id, name_rank)``, broadcast when
-    small. ``name_rank`` numbers the distinct names in binary order, so the
-    greatest name of a group is the name of its greatest rank: maxima can be
-    taken over integers (hash aggregation) instead of strings (sort
-    aggregation)."""
+    """Live tags as ``(tag_id, name, tag_category_id)``, plus ``name_rank`` and a
+    broadcast mark when the dictionary is proven small.
+
+    ``name_rank`` numbers the distinct names in binary order, so the greatest
+    name of a group is the name of its greatest rank: maxima can be taken over
+    integers (hash aggregation) instead of strings (sort aggregation). Ranking
+    sorts the dictionary in one task, so it is only done under the size bound;
+    a larger dictionary is joined by shuffle and compared as text."""
     live = live_rows(tags).select(F.col("id").alias("tag_id"), "name", "tag_category_id")
-    ranked = live.withColumn("name_rank", F.dense_rank().over(Window.orderBy("name")))
-    return bounded_broadcast(ranked)
+    if not is_small(live):
+        return live
+    return F.broadcast(live.withColumn("name_rank",
+                                       F.dense_rank().over(Window.orderBy("name"))))
+
+
+def is_ranked(dictionary: DataFrame) -> bool:
+    return "name_rank" in dictionary.columns
 
 
 def rank_names(dictionary: DataFrame) -> DataFrame:
@@ -121,6 +130,8 @@ def tag_profile(model_tags: DataFrame, tags: DataFrame, model_type: str,
         key = records.columns[0]
         links = links.join(records.select(F.col(key).alias("model_id")), "model_id",
                            "left_semi")
+    if not is_ranked(dictionary):
+        return profile_from_links(links, columns)
     name, cat, rank = F.col("name"), F.col("tag_category_id"), F.col("name_rank")
     aggs = []
     for c in columns:

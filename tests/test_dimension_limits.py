@@ -1,0 +1,22 @@
+"""Results do not depend on whether the tag dictionary counts as small."""
+
+import os
+
+import pytest
+
+from batchwright.operators import sizing
+from batchwright.plans import batching, exporting, tagging
+from oracle import assert_same_rows
+
+JOBS = [(tagging.tag_profile_entity, tagging.ENTITY_TAG_PROFILE_SQL),
+        (batching.market_batch_state, batching.MARKET_BATCH_STATE_SQL),
+        (batching.market_batch_state_numeric, batching.MARKET_BATCH_STATE_NUMERIC_SQL),
+        (exporting.case_export, exporting.CASE_EXPORT_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
+def test_large_dictionary_path(spark, data_root, monkeypatch, job, sql):
+    monkeypatch.setattr(sizing, "DIMENSION_ROW_LIMIT", 10)
+    tables_dir = os.path.join(data_root, "odd")
+    df = job(spark, tables_dir)
+    assert_same_rows(df, tables_dir, sql)
