@@ -563,3 +563,28 @@ SELECT r.sheet_file, r.sheet_row, r.case_id,
   coalesce(n.n_rows > 1, false) AS repeated_key
 FROM r LEFT JOIN k ON k.case_id = r.case_id LEFT JOIN n ON n.case_id = r.case_id
 """
+
+
+def approval_key_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval rows whose key has leading or trailing blanks and would match a
+    live case once trimmed: what padded keys keep out of the exports, with the
+    key they should carry."""
+    t = CrmTables(spark, tables_dir)
+    padded = (distinct_approvals(t.approvals)
+              .where(F.col("case_id").isNotNull() & (F.col("case_id") != F.trim("case_id")))
+              .select("sheet_file", "sheet_row", "case_id",
+                      F.trim("case_id").alias("repaired_case_id")))
+    live = live_rows(t.cases).select(F.col("case_id").alias("repaired_case_id"),
+                                     F.col("id").alias("case_row_id"))
+    return padded.join(live, "repaired_case_id").select(
+        "sheet_file", "sheet_row", "case_id", "repaired_case_id", "case_row_id")
+
+
+APPROVAL_KEY_REPAIRS_SQL = """
+WITH r AS (SELECT sheet_file, sheet_row, any_value(case_id) AS case_id FROM approvals
+           GROUP BY sheet_file, sheet_row)
+SELECT r.sheet_file, r.sheet_row, r.case_id, trim(r.case_id) AS repaired_case_id,
+  c.id AS case_row_id
+FROM r JOIN cases c ON c.case_id = trim(r.case_id) AND c.deleted_at IS NULL
+WHERE r.case_id IS NOT NULL AND r.case_id <> trim(r.case_id)
+"""

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchwright.constants import CASE
 from batchwright.operators import exports as ops
+from batchwright.operators.tags import live_rows, tag_profile
 from batchwright.operators.exports import ExportSettings
 from batchwright.plans.batching import MARKET_BATCH_STATE_NUMERIC_SQL, MARKET_BATCH_STATE_SQL, plan
 from batchwright.sources.tables import CrmTables
@@ -267,3 +269,44 @@ co AS (SELECT entity_id, count(*) AS n FROM ({CONTACT_EXPORT_SQL}) GROUP BY enti
 SELECT ce.market, ce.entity_id, ce.n AS n_case_rows, coalesce(co.n, 0) AS n_contacts
 FROM ce LEFT JOIN co ON co.entity_id = ce.entity_id
 """
+
+
+def contact_export_numeric_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contact export under each market's current batch with batch tags ranked by
+    their number, the contact-side twin of the numeric case export."""
+    t = CrmTables(spark, tables_dir)
+    batches = plan(spark, tables_dir, numeric=True).select("market", "batch_no")
+    return ops.contact_export_rows(t.contacts, t.cases, t.model_tags, t.tags, t.approvals,
+                                   batches)
+
+
+CONTACT_EXPORT_NUMERIC_SQL = _contact_export_sql(
+    f"SELECT market, batch_no AS n FROM ({MARKET_BATCH_STATE_NUMERIC_SQL})")
+
+
+def rebatched_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the next case export whose case already carries a live batch tag:
+    exporting them would put a case into a second batch."""
+    t = CrmTables(spark, tables_dir)
+    rows = case_rows(spark, tables_dir, numbered=False)
+    ids = (live_rows(t.cases).select("id", "case_id")
+           .join(rows.select("case_id").distinct(), "case_id", "left_semi"))
+    batches = (tag_profile(t.model_tags, t.tags, CASE, ("batch",), records=ids.select("id"))
+               .where(F.col("batch").isNotNull())
+               .join(ids.withColumnRenamed("id", "model_id"), "model_id"))
+    return rows.join(batches.select("case_id", F.col("batch").alias("current_batch"),
+                                    F.col("model_id").alias("case_row_id")), "case_id").select(
+        "market", "batch_no", "entity_id", "case_id", "case_row_id", "current_batch",
+        "sheet_file", "sheet_row")
+
+
+REBATCHED_CASES_SQL = f"""
+WITH e AS ({CASE_EXPORT_SQL}),
+b AS (SELECT l.model_id, max(t.name) FILTER (WHERE t.tag_category_id = 2) AS batch
+      FROM model_tags l JOIN tags t ON l.tag_id = t.id AND t.deleted_at IS NULL
+      WHERE l.deleted_at IS NULL AND l.model_type = 'Case' GROUP BY l.model_id)
+SELECT e.market, e.batch_no, e.entity_id, e.case_id, c.id AS case_row_id,
+  b.batch AS current_batch, e.sheet_file, e.sheet_row
+FROM e JOIN cases c ON c.case_id = e.case_id AND c.deleted_at IS NULL
+JOIN b ON b.model_id = c.id AND b.batch IS NOT NULL
+"""
