@@ -69,9 +69,23 @@ def _strip_scheme(path: str) -> str:
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared folder for one run of one job."""
-    path = os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=False)
+    """A new, unique folder under the shared folder for one run of one job,
+    created through Hadoop's FileSystem API (local disk, HDFS or object store)."""
+    path = f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    return path
+
+
+def local_path(path: str) -> str:
+    """``path`` as a file-system path for Python file operations; URLs of other
+    file systems are rejected (their folders must be mounted instead)."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    if "://" in path:
+        raise ValueError(f"{path} is not a mounted path; workbook files are written "
+                         f"with ordinary file operations")
     return path
 
 

@@ -1,50 +1,66 @@
 """Landed tables that are replaced atomically.
 
-A landed table is a folder holding one Parquet sub-folder per version and a
-small ``CURRENT`` file naming the version readers should use. A new version is
-written completely first; only then is ``CURRENT`` replaced (write to a
-temporary name, rename), so readers never see a half-written table and a
-rerun or a restarted job simply produces the next version.
+A landed table is a folder holding one Parquet sub-folder per version. Versions
+are named so that they sort by creation time, and Spark's job commit writes a
+``_SUCCESS`` marker into a version only once all of its files are in place.
+Readers take the newest version that carries the marker, so they never see a
+half-written table, and a rerun or a restarted job simply adds the next
+version. Folder listings go through Hadoop's FileSystem API on the driver, so
+the same code works on local disks, HDFS and object stores.
 """
 
 from __future__ import annotations
 
-import os
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchwright.sources.workbooks import write_file_atomically
+_MARKER = "_SUCCESS"
 
-_POINTER = "CURRENT"
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-def current_version(table_dir: str) -> str | None:
-    pointer = os.path.join(table_dir, _POINTER)
-    if not os.path.exists(pointer):
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Name of the newest committed version of the table, or None."""
+    fs, p = _fs(spark, table_dir)
+    if not fs.exists(p):
         return None
-    with open(pointer, encoding="utf-8") as fh:
-        return fh.read().strip() or None
+    versions = sorted((s.getPath().getName() for s in fs.listStatus(p)
+                       if s.isDirectory() and s.getPath().getName().startswith("v-")),
+                      reverse=True)
+    jvm = spark.sparkContext._jvm
+    for name in versions:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}/{_MARKER}")):
+            return name
+    return None
 
 
 def write_version(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of the table (partitioned on disk by
-    ``partition_by``) and make it current."""
-    os.makedirs(table_dir, exist_ok=True)
-    version = f"v-{uuid.uuid4().hex}"
+    ``partition_by``); it becomes current when its job commits."""
+    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(table_dir, version))
-    write_file_atomically(os.path.join(table_dir, _POINTER), version.encode("utf-8"))
+    writer.parquet(f"{table_dir}/{version}")
     return version
 
 
 def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
     """The current version of a landed table, or None when nothing was landed."""
-    version = current_version(table_dir)
+    version = current_version(spark, table_dir)
     if version is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(os.path.join(table_dir, version))
+    return reader.parquet(f"{table_dir}/{version}")

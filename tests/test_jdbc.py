@@ -6,6 +6,7 @@ import pytest
 
 from batchwright.plans import exporting
 from batchwright.sources.jdbc import land_tables, read_landed
+from batchwright.sources.landing import current_version
 from batchwright.sources.tables import CRM_TABLES, CrmTables, read_table
 from golden import write_golden_tables
 from oracle import normalized
@@ -36,10 +37,10 @@ def test_landed_tables_equal_source_rows(spark, landed):
         assert counts[name] == source.count()
 
 
-def test_model_tags_are_partitioned_by_record_type(landed):
+def test_model_tags_are_partitioned_by_record_type(spark, landed):
     _, landed_dir, _ = landed
     folder = os.path.join(landed_dir, "model_tags")
-    version = open(os.path.join(folder, "CURRENT")).read().strip()
+    version = current_version(spark, folder)
     parts = sorted(p for p in os.listdir(os.path.join(folder, version)) if "=" in p)
     assert parts == ["model_type=Case", "model_type=Contact", "model_type=Entity"]
 
