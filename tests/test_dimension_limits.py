@@ -6,7 +6,7 @@ import pytest
 
 from batchwright.operators import sizing
 from batchwright.plans import batching, exporting, tagging
-from oracle import assert_same_rows
+from sql_check import assert_same_rows
 
 JOBS = [(tagging.tag_profile_entity, tagging.ENTITY_TAG_PROFILE_SQL),
         (batching.market_batch_state, batching.MARKET_BATCH_STATE_SQL),

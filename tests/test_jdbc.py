@@ -9,7 +9,7 @@ from batchwright.sources.jdbc import land_tables, read_landed
 from batchwright.sources.landing import current_version
 from batchwright.sources.tables import CRM_TABLES, CrmTables, read_table
 from golden import write_golden_tables
-from oracle import normalized
+from sql_check import normalized
 
 DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from batchwright.plans import exporting
 from batchwright.sources.tables import SCHEMAS, read_table
 from golden import write_golden_tables
-from oracle import normalized
+from sql_check import normalized
 
 
 @pytest.fixture(scope="module")
