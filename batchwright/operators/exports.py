@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchwright.constants import (CASE, ENTITY, INVESTIGATION_STATUS, MARKETS, RECIPIENT_TYPE,
-                                   RO_STATUS)
+from batchwright.constants import (CASE, CONTACT, ENTITY, INVESTIGATION_STATUS, MARKETS,
+                                   RECIPIENT_TYPE, RO_STATUS)
 from batchwright.functions.expressions import case_tag_string, outreach_tag_string
 from batchwright.operators.ordering import number_rows
 from batchwright.operators.selection import (approval_keys, approved_entities,
@@ -144,10 +144,11 @@ def contact_candidates(contacts: DataFrame, cases: DataFrame, model_tags: DataFr
     people = live_rows(contacts).select(F.col("id").alias("contact_id"),
                                         F.col("parent_entity_id").alias("entity_id"))
     if not include_batched:
-        batched = batched_records(model_tags, tags, "Contact").withColumnRenamed(
+        batched = batched_records(model_tags, tags, CONTACT).withColumnRenamed(
             "model_id", "contact_id")
         people = people.join(batched, "contact_id", "left_anti")
-    people = people.join(owners, "entity_id", "left_semi")
+    # The profiles only cover owning entities, so the inner join also keeps
+    # exactly the contacts of owners.
     profiles = tag_profile(model_tags, tags, ENTITY, ("country", "region"), records=owners)
     return people.join(profiles.withColumnRenamed("model_id", "entity_id"), "entity_id")
 
