@@ -73,3 +73,39 @@ def test_profile_stream_follows_latest_arrival(spark, tmp_path):
     batch = {r["model_id"]: r.asDict()
              for r in profile_from_links(tag_link_join(latest, tags, "Entity")).collect()}
     assert got == batch
+
+
+def test_approval_stream_drops_repeats_across_batches_and_restarts(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from batchwright.streaming.approvals import start_case_row_stream, streamed_case_rows
+    # made-up case keys and workbook names for the test
+    candidates = spark.createDataFrame(
+        [("Peru", 8, 2, "200#1", "Peru,Batch 8,Send Scheduled Emails"),
+         ("Japan", 10, 1, "100#1", "Japan,Kanto,Batch 10,Send Scheduled Emails")],
+        "market string, batch_no int, entity_id long, case_id string, entity_tags string")
+    first = [("200#1", "2024", 1, 2, "a.xlsx", 2), ("100#1", "2022", 3, 5, "a.xlsx", 3)]
+    second = [("200#1", "2024", 1, 2, "a.xlsx", 2), ("200#1", "2023", 4, 2, "b.xlsx", 2),
+              ("999#9", "2024", 1, 1, "b.xlsx", 3), (None, None, None, 1, "b.xlsx", 4)]
+    source, out, ckpt, snap = (str(tmp_path / n) for n in ("in", "out", "ckpt", "snap"))
+    schema = SCHEMAS["approvals"]
+
+    def arrive(rows, index):
+        staging = source + f"-part{index}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staging)
+        part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+        os.makedirs(source, exist_ok=True)
+        target = os.path.join(source, f"f{index:04d}.parquet")
+        os.rename(os.path.join(staging, part), target)
+        stamp = time.time() - 100 + index
+        os.utime(target, (stamp, stamp))
+
+    arrive(first, 0)
+    start_case_row_stream(spark, source, candidates, snap, out, ckpt).awaitTermination()
+    arrive(second, 1)
+    start_case_row_stream(spark, source, candidates, snap, out, ckpt).awaitTermination()
+    got = sorted((r["case_id"], r["sheet_file"], r["sheet_row"], r["batch_no"])
+                 for r in streamed_case_rows(spark, out).collect())
+    assert got == [("100#1", "a.xlsx", 3, 10), ("200#1", "a.xlsx", 2, 8),
+                   ("200#1", "b.xlsx", 2, 8)]
+    assert streamed_case_rows(spark, out).where(F.col("market").isNull()).count() == 0
