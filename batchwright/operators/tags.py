@@ -132,6 +132,14 @@ def tag_profile(model_tags: DataFrame, tags: DataFrame, model_type: str,
                            "left_semi")
     if not is_ranked(dictionary):
         return profile_from_links(links, columns)
+    return name_ranked_profiles(aggregate_ranked_profiles(links, columns), dictionary, columns)
+
+
+def aggregate_ranked_profiles(links: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Per ``model_id``, the profile columns as integer codes: name ranks for
+    country, region and batch, a reason code, an on-hold flag; decisions as
+    text. Every aggregate is partial, so it also runs as a streaming
+    aggregation."""
     name, cat, rank = F.col("name"), F.col("tag_category_id"), F.col("name_rank")
     aggs = []
     for c in columns:
@@ -150,7 +158,14 @@ def tag_profile(model_tags: DataFrame, tags: DataFrame, model_type: str,
                                           F.struct("tag_id", "id", "name"))).alias("decisions"))
         else:
             raise ValueError(f"unknown profile column {c!r}")
-    out = links.groupBy("model_id").agg(*aggs)
+    return links.groupBy("model_id").agg(*aggs)
+
+
+def name_ranked_profiles(coded: DataFrame, dictionary: DataFrame,
+                         columns: Iterable[str]) -> DataFrame:
+    """Turn the codes of ``aggregate_ranked_profiles`` back into tag names."""
+    columns = list(columns)
+    out = coded
     names = rank_names(dictionary)
     for c in columns:
         if c in _RANKED:

@@ -1,16 +1,19 @@
 """Entity tag profiles kept current while tag links stream in.
 
-Links are keyed by the record they tag. A stateful operator
-(``applyInPandasWithState``) holds, per record, its links by link id; a version
-arriving later replaces the earlier version of the same id, so a link that
-arrives deleted retracts what it replaced. After each micro-batch the
-touched records' profiles are recomputed from their state and written as that
-batch's slice of the profile table; a record left without live links is
-written as removed. State lives in the checkpointed state store, so a
-restarted query neither loses nor double counts links.
-
-The state of one record is bounded by that record's links. Link ids do not
-move between records (versions of one id are copies or deletions of it).
+Two operators, both writing each micro-batch's changed profiles as that
+batch's slice of the profile table and keeping their state in the checkpointed
+state store, so a restarted query neither loses nor double counts links:
+
+* ``start_profile_stream`` (default) is a streaming aggregation in the JVM:
+  live links to live tags are grouped by record with partial aggregates (tag
+  names as dictionary ranks, the decision list as a set of (tag, link) entries,
+  so a link that arrives again counts once). It holds for feeds where rows that
+  share a link id are copies, which is what the CRM extracts promise.
+* ``start_versioned_profile_stream`` keeps, per record, its links by link id
+  with ``applyInPandasWithState``; a version arriving later replaces the earlier
+  one, so a link that arrives deleted retracts what it replaced. It is the
+  choice for feeds whose link versions change; its state for one record is
+  bounded by that record's links, which must not move between records.
 """
 
 from __future__ import annotations
@@ -28,7 +31,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from batchwright.constants import (CATEGORY_BATCH, CATEGORY_COUNTRY, CATEGORY_DECISION,
                                    CATEGORY_REGION, ENTITY, ON_HOLD_TAG, UNQ_REASON_TAGS)
-from batchwright.operators.tags import live_tag_dictionary, model_type_filter
+from batchwright.operators.tags import (aggregate_ranked_profiles, is_ranked, live_tag_dictionary,
+                                        model_type_filter, name_ranked_profiles,
+                                        profile_from_links)
 from batchwright.session import ship_package
 from batchwright.streaming.links import CHANGES, read_link_stream, write_batch_slice
 
@@ -81,7 +86,37 @@ def start_profile_stream(spark: SparkSession, source_dir: str, tags: DataFrame,
                          target_dir: str, checkpoint_dir: str, available_now: bool = True,
                          files_per_trigger: int = 1) -> StreamingQuery:
     """Start maintaining entity profiles from link files arriving in
-    ``source_dir``; ``tags`` is the static tag dictionary."""
+    ``source_dir`` as a JVM streaming aggregation; ``tags`` is the static tag
+    dictionary."""
+    dictionary = live_tag_dictionary(tags)
+    links = (model_type_filter(read_link_stream(spark, source_dir, files_per_trigger), ENTITY)
+             .where(F.col("deleted_at").isNull())
+             .select("id", "model_id", "tag_id")
+             .join(dictionary, "tag_id"))
+    if is_ranked(dictionary):
+        coded = aggregate_ranked_profiles(links, PROFILE_FIELDS)
+        slice_sink = write_batch_slice(target_dir)
+
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            named = name_ranked_profiles(batch, dictionary, PROFILE_FIELDS)
+            slice_sink(named.withColumn("present", F.lit(True)), batch_id)
+    else:
+        coded = profile_from_links(links, PROFILE_FIELDS)
+
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            write_batch_slice(target_dir)(batch.withColumn("present", F.lit(True)), batch_id)
+    writer = (coded.writeStream.outputMode("update").foreachBatch(sink)
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def start_versioned_profile_stream(spark: SparkSession, source_dir: str, tags: DataFrame,
+                                   target_dir: str, checkpoint_dir: str,
+                                   available_now: bool = True,
+                                   files_per_trigger: int = 1) -> StreamingQuery:
+    """Start maintaining entity profiles from link files arriving in
+    ``source_dir``, a later-arriving version of a link replacing the earlier."""
     ship_package(spark)
     dictionary = live_tag_dictionary(tags)
     links = (model_type_filter(read_link_stream(spark, source_dir, files_per_trigger), ENTITY)

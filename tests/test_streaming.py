@@ -8,7 +8,8 @@ from batchwright.operators.tags import profile_from_links, tag_link_join
 from batchwright.operators.upsert import latest_link_versions
 from batchwright.sources.tables import SCHEMAS
 from batchwright.streaming.links import current_links, start_link_upsert
-from batchwright.streaming.profiles import current_profiles, start_profile_stream
+from batchwright.streaming.profiles import (current_profiles, start_profile_stream,
+                                            start_versioned_profile_stream)
 
 T = dt.datetime
 
@@ -53,7 +54,7 @@ def test_link_stream_equals_batch_upsert_after_restart(spark, tmp_path):
     assert {r[0]: r[6] is not None for r in got}[2]  # the later deletion wins
 
 
-def test_profile_stream_follows_latest_arrival(spark, tmp_path):
+def test_versioned_profile_stream_follows_latest_arrival(spark, tmp_path):
     tags = spark.createDataFrame(
         [(100, "Japan", 1, None, None, None), (200, "Batch 3", 2, None, None, None),
          (300, "Approved", 4, None, None, None), (301, "Reviewed", 4, None, None, None)],
@@ -61,7 +62,7 @@ def test_profile_stream_follows_latest_arrival(spark, tmp_path):
     source, target, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
     for i, rows in enumerate(FILES):
         _arrive(spark, rows, source, i)
-    start_profile_stream(spark, source, tags, target, ckpt).awaitTermination()
+    start_versioned_profile_stream(spark, source, tags, target, ckpt).awaitTermination()
     got = {r["model_id"]: r.asDict() for r in current_profiles(spark, target).collect()}
     # link 2 (Batch 3) was deleted, then arrived live again; link 4 was replaced by 301
     assert got[10]["country"] == "Japan" and got[10]["batch"] == "Batch 3"
@@ -109,3 +110,35 @@ def test_approval_stream_drops_repeats_across_batches_and_restarts(spark, tmp_pa
     assert got == [("100#1", "a.xlsx", 3, 10), ("200#1", "a.xlsx", 2, 8),
                    ("200#1", "b.xlsx", 2, 8)]
     assert streamed_case_rows(spark, out).where(F.col("market").isNull()).count() == 0
+
+
+def test_profile_stream_of_copies_matches_batch_profile_after_restart(spark, tmp_path):
+    from batchwright.operators.tags import tag_profile
+    tags = spark.createDataFrame(
+        [(100, "Japan", 1, None, None, None), (101, "Peru", 1, None, None, None),
+         (200, "Batch 3", 2, None, None, None), (300, "Approved", 4, None, None, None),
+         (301, "Reviewed", 4, None, None, None), (302, "GOV", 5, None, None, None)],
+        SCHEMAS["tags"])
+    # link versions that are copies of each other, arriving repeatedly and late
+    links = [
+        [(1, "Entity", 10, 100, T(2022, 1, 1), T(2022, 1, 1), None),
+         (2, "Entity", 10, 301, T(2022, 1, 2), T(2022, 1, 2), None),
+         (3, "Entity", 11, 101, T(2022, 1, 2), T(2022, 1, 2), None)],
+        [(1, "Entity", 10, 100, T(2022, 1, 1), T(2022, 1, 1), None),
+         (4, "Entity", 10, 300, T(2022, 1, 3), T(2022, 1, 3), None),
+         (5, "Entity", 11, 200, T(2022, 1, 3), T(2023, 1, 3), T(2023, 1, 3))],
+        [(6, "Entity", 10, 301, T(2020, 1, 1), T(2020, 1, 1), None),
+         (7, "Entity", 11, 302, T(2020, 1, 1), T(2020, 1, 1), None),
+         (8, "Case", 10, 101, T(2020, 1, 1), T(2020, 1, 1), None)],
+    ]
+    source, target, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    _arrive(spark, links[0], source, 0)
+    start_profile_stream(spark, source, tags, target, ckpt).awaitTermination()
+    _arrive(spark, links[1], source, 1)
+    _arrive(spark, links[2], source, 2)
+    start_profile_stream(spark, source, tags, target, ckpt).awaitTermination()
+    got = {r["model_id"]: r.asDict() for r in current_profiles(spark, target).collect()}
+    every = spark.createDataFrame([r for f in links for r in f], SCHEMAS["model_tags"])
+    want = {r["model_id"]: r.asDict() for r in tag_profile(every, tags, "Entity").collect()}
+    assert got == want
+    assert got[10]["decisions"] == "Approved, Reviewed, Reviewed"
