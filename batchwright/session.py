@@ -17,12 +17,28 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+# Settings for tables in the tens of terabytes. Shuffles start with many
+# partitions and adaptive execution merges them to the advisory size, so the
+# same job fits both the small and the large end.
+LARGE_SCALE_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+}
+
+
 def build_session(app_name: str = "batchwright", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, scale: str = "default") -> SparkSession:
     """A session tuned for the export jobs: adaptive execution with skew-join
     splitting, partition coalescing, Arrow transfer for the workbook codecs and
-    no web UI."""
+    no web UI. ``scale="large"`` adds ``LARGE_SCALE_CONF``."""
     builder = SparkSession.builder.appName(app_name)
+    if scale == "large":
+        for key, value in LARGE_SCALE_CONF.items():
+            builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     builder = (
