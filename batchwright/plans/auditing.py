@@ -20,6 +20,7 @@ from batchwright.operators.selection import approval_keys, distinct_approvals
 from batchwright.operators.sizing import bounded_broadcast
 from batchwright.operators.tags import (batched_records, live_rows, model_type_filter,
                                         tag_link_join, tag_profile)
+from batchwright.plans.batching import fixed_plan
 from batchwright.plans.exporting import CASE_EXPORT_SQL, CONTACT_EXPORT_SQL, case_rows, \
     contact_rows
 from batchwright.session import run_dir
@@ -340,7 +341,8 @@ def approval_funnel(spark: SparkSession, tables_dir: str,
                             records=live_matched.select("id"))
     in_market = (live_matched.join(countries.withColumnRenamed("model_id", "id"), "id")
                  .where(F.col("country").isin(*markets)))
-    cases_out = case_rows(spark, tables_dir, numbered=False)
+    p = fixed_plan(t)
+    cases_out = case_rows(spark, tables_dir, numbered=False, batch_plan=p)
     stages = [
         ("approval_rows", sheet.agg(F.count(F.lit(1)))),
         ("distinct_keys", keys.agg(F.count(F.lit(1)))),
@@ -350,7 +352,7 @@ def approval_funnel(spark: SparkSession, tables_dir: str,
         ("case_export_rows", cases_out.agg(F.count(F.lit(1)))),
         ("case_export_entities", cases_out.agg(F.countDistinct("entity_id"))),
         ("contact_export_rows",
-         contact_rows(spark, tables_dir, numbered=False).agg(F.count(F.lit(1)))),
+         contact_rows(spark, tables_dir, numbered=False, batch_plan=p).agg(F.count(F.lit(1)))),
     ]
     frames = [df.select(F.lit(name).alias("stage"), F.col(df.columns[0]).cast("bigint")
                         .alias("n")) for name, df in stages]

@@ -11,6 +11,7 @@ from batchwright.constants import KIND_CASES, KIND_CONTACTS, MARKETS
 from batchwright.functions.expressions import case_tag_string as case_tags_expr
 from batchwright.functions.expressions import export_file_name as file_name_expr
 from batchwright.operators import batches as ops
+from batchwright.session import shared_dir
 from batchwright.sources.tables import CrmTables
 
 
@@ -29,6 +30,15 @@ def plan(spark: SparkSession, tables_dir: str, held: Sequence[str] = (),
     return ops.batch_plan(state(spark, tables_dir, numeric), held)
 
 
+def fixed_plan(t: CrmTables, held: Sequence[str] = (), numeric: bool = False) -> DataFrame:
+    """The batch plan, computed and validated for every market once and
+    checkpointed to the shared folder, so every export of a job reads the same
+    numbers without recomputing the batch state from the tag links."""
+    shared_dir(t.spark)
+    state = ops.market_batch_state(*_chain_tables(t), numeric=numeric)
+    return ops.batch_plan(state, held).checkpoint(eager=True)
+
+
 def market_batch_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current batch of each market, batch tags compared as text."""
     return state(spark, tables_dir)

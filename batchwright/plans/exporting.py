@@ -11,27 +11,34 @@ from batchwright.constants import CASE
 from batchwright.operators import exports as ops
 from batchwright.operators.tags import live_rows, tag_profile
 from batchwright.operators.exports import ExportSettings
-from batchwright.plans.batching import MARKET_BATCH_STATE_NUMERIC_SQL, MARKET_BATCH_STATE_SQL, plan
+from batchwright.plans.batching import (MARKET_BATCH_STATE_NUMERIC_SQL, MARKET_BATCH_STATE_SQL,
+                                        fixed_plan, plan)
 from batchwright.sources.tables import CrmTables
 
 
 def case_rows(spark: SparkSession, tables_dir: str, held: Sequence[str] = (),
               numeric: bool = False, settings: ExportSettings = ExportSettings(),
-              numbered: bool = True) -> DataFrame:
-    """Case import rows under each market's next batch number."""
+              numbered: bool = True, batch_plan: DataFrame | None = None) -> DataFrame:
+    """Case import rows under each market's next batch number, from
+    ``batch_plan`` when the caller already holds the plan."""
     t = CrmTables(spark, tables_dir)
-    batches = plan(spark, tables_dir, held, numeric).select(
-        "market", F.col("next_batch_no").alias("batch_no"))
+    if batch_plan is None:
+        batch_plan = plan(spark, tables_dir, held, numeric)
+    batches = batch_plan.select("market", F.col("next_batch_no").alias("batch_no"))
     return ops.case_export_rows(t.cases, t.model_tags, t.tags, t.approvals,
                                 t.account_managers, batches, settings, numbered=numbered)
 
 
 def contact_rows(spark: SparkSession, tables_dir: str, next_batch: bool = False,
-                 include_batched: bool = False, numbered: bool = True) -> DataFrame:
-    """Contact import rows under each market's current (or next) batch number."""
+                 include_batched: bool = False, numbered: bool = True,
+                 batch_plan: DataFrame | None = None) -> DataFrame:
+    """Contact import rows under each market's current (or next) batch number,
+    from ``batch_plan`` when the caller already holds the plan."""
     t = CrmTables(spark, tables_dir)
     number = "next_batch_no" if next_batch else "batch_no"
-    batches = plan(spark, tables_dir).select("market", F.col(number).alias("batch_no"))
+    if batch_plan is None:
+        batch_plan = plan(spark, tables_dir)
+    batches = batch_plan.select("market", F.col(number).alias("batch_no"))
     return ops.contact_export_rows(t.contacts, t.cases, t.model_tags, t.tags, t.approvals,
                                    batches, include_batched, numbered)
 
@@ -96,13 +103,13 @@ def contact_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def next_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per market, how many case and contact rows the next run would export."""
-    cases = case_rows(spark, tables_dir, numbered=False).groupBy("market").agg(
+    p = fixed_plan(CrmTables(spark, tables_dir))
+    cases = case_rows(spark, tables_dir, numbered=False, batch_plan=p).groupBy("market").agg(
         F.count(F.lit(1)).alias("n_case_rows"),
         F.countDistinct("entity_id").alias("n_case_entities"))
-    contacts = contact_rows(spark, tables_dir, numbered=False).groupBy("market").agg(
-        F.count(F.lit(1)).alias("n_contact_rows"))
+    contacts = contact_rows(spark, tables_dir, numbered=False, batch_plan=p).groupBy(
+        "market").agg(F.count(F.lit(1)).alias("n_contact_rows"))
     # Both sides have at most one row per market.
-    p = plan(spark, tables_dir)
     out = (p.join(F.broadcast(cases), "market", "left")
            .join(F.broadcast(contacts), "market", "left"))
     return out.select("market", "batch_no", "next_batch_no",
@@ -113,10 +120,12 @@ def next_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_entity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entities of the case export with the number of their contacts the
     contact export reaches."""
-    cases = (case_rows(spark, tables_dir, numbered=False).where(F.col("entity_id").isNotNull())
+    p = fixed_plan(CrmTables(spark, tables_dir))
+    cases = (case_rows(spark, tables_dir, numbered=False, batch_plan=p)
+             .where(F.col("entity_id").isNotNull())
              .groupBy("market", "entity_id").agg(F.count(F.lit(1)).alias("n_case_rows")))
-    contacts = contact_rows(spark, tables_dir, numbered=False).groupBy("entity_id").agg(
-        F.count(F.lit(1)).alias("n_contacts"))
+    contacts = contact_rows(spark, tables_dir, numbered=False, batch_plan=p).groupBy(
+        "entity_id").agg(F.count(F.lit(1)).alias("n_contacts"))
     return (cases.join(contacts, "entity_id", "left")
             .select("market", "entity_id", "n_case_rows",
                     F.coalesce("n_contacts", F.lit(0)).cast("bigint").alias("n_contacts")))
