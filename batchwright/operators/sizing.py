@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 DIMENSION_ROW_LIMIT = 100_000
 
 
-# Answers already measured in this process, by the plan's semantic hash and limit:
-# the same dictionary read by several steps of a job is counted once.
-_checked: dict[tuple[int, int], bool] = {}
+# Answers already measured in this process, by the plan's semantic hash, the
+# files it reads and the limit: the same dictionary read by several steps of a
+# job is counted once, and a table rewritten since (new part files) is counted
+# again.
+_checked: dict[tuple[int, tuple[str, ...], int], bool] = {}
 
 
 def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
@@ -27,7 +29,7 @@ def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
     the check costs little even when the answer is no."""
     if max_rows is None:
         max_rows = DIMENSION_ROW_LIMIT
-    key = (df.semanticHash(), max_rows)
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     if key not in _checked:
         _checked[key] = df.limit(max_rows + 1).count() <= max_rows
     return _checked[key]

@@ -20,3 +20,11 @@ def test_large_dictionary_path(spark, data_root, monkeypatch, job, sql):
     tables_dir = os.path.join(data_root, "odd")
     df = job(spark, tables_dir)
     assert_same_rows(df, tables_dir, sql)
+
+
+def test_size_check_counts_again_after_a_rewrite(spark, tmp_path):
+    path = str(tmp_path / "dimension")
+    spark.range(3).write.parquet(path)
+    assert sizing.is_small(spark.read.parquet(path), max_rows=5)
+    spark.range(10).write.mode("overwrite").parquet(path)
+    assert not sizing.is_small(spark.read.parquet(path), max_rows=5)
