@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.llm import exact_duplicates as exact
-from batchwright.llm import mixing, personal_data, quality, tokenization
+from batchwright.llm import mixing, personal_data, quality, substring_duplicates, tokenization
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +62,9 @@ def token_ids(spark: SparkSession, tables_dir: str,
     return ids.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                       F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2(tokenization.decoded(spark, F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
+def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each text remains once passages that documents share are cut."""
+    return (substring_duplicates.without_repeated_passages(documents(spark, tables_dir))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
