@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.llm import exact_duplicates as exact
-from batchwright.llm import mixing, personal_data, quality, substring_duplicates, tokenization
+from batchwright.llm import context_tree, mixing, near_duplicates, personal_data, quality, substring_duplicates, tokenization
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +68,13 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each text remains once passages that documents share are cut."""
     return (substring_duplicates.without_repeated_passages(documents(spark, tables_dir))
             .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(documents(spark, tables_dir)).drop("text_hash")
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each text is under models of the other documents."""
+    return context_tree.scored(documents(spark, tables_dir))
