@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchwright.llm.hashing import text_bytes, word_hashes
+from batchwright.llm.hashing import framed, text_bytes, word_hashes
 from batchwright.llm.text import saved, whole_text
 from batchwright.session import ship_package
 
@@ -45,21 +45,10 @@ def _lowered(texts: pa.Array) -> pa.Array:
                                             pa.py_buffer(_UPPER[data].tobytes()))
 
 
-def _framed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' bytes, each followed by a zero byte that marks its end, with
-    ``DEPTH`` zero bytes in front; and where each text begins."""
-    data, offsets = text_bytes(texts)
-    n = len(offsets) - 1
-    out = np.zeros(len(data) + n + DEPTH, dtype=np.uint8)
-    row = np.repeat(np.arange(n), np.diff(offsets))
-    out[np.arange(len(data)) + row + DEPTH] = data
-    return out, offsets + np.arange(n + 1) + DEPTH
-
-
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each stretch of ``DEPTH + 1`` bytes occurs, the latest byte lowest."""
     for batch in batches:
-        data, _ = _framed(_lowered(batch["text"]))
+        data, _ = framed(_lowered(batch["text"]), DEPTH, 0)
         gram = np.zeros(len(data) - DEPTH, dtype=np.int64)
         for back in range(DEPTH + 1):
             gram |= data[DEPTH - back:len(data) - back].astype(np.int64) << (8 * back)
@@ -137,7 +126,7 @@ class ContextTree:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Log10 probability of each text with its end."""
-        data, first = _framed(texts)
+        data, first = framed(texts, DEPTH, 0)
         node = np.zeros(len(data) - DEPTH, dtype=np.int32)
         for back in range(1, DEPTH + 1):
             longer = self.child[node, data[DEPTH - back:len(data) - back]]
@@ -178,7 +167,7 @@ def held_out(doc_id: Column) -> Column:
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, each text closed by the end mark; and each text's start."""
-    hashes, first, _, _ = word_hashes(texts)
+    hashes, first = word_hashes(texts)
     return np.insert(hashes, first[1:], _END), first + np.arange(len(first))
 
 

@@ -15,11 +15,16 @@ _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 
 
+_known = {_BASE: np.ones(1, dtype=np.uint64), _INVERSE: np.ones(1, dtype=np.uint64)}
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, np.uint64(base), dtype=np.uint64)
-    if n:
-        out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """``base ** 0 .. base ** (n - 1)``, doubling a kept table as needed."""
+    table = _known[base]
+    while len(table) < n:
+        table = np.concatenate([table, table * np.uint64(pow(base, len(table), 2**64))])
+    _known[base] = table
+    return table[:n]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -59,20 +64,26 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(hashes, first, starts, ends)``: one hash per word of all texts in order,
-    the index of each text's first word (and the total), and the words' byte
-    positions in their own text's array."""
+def framed(texts: pa.Array, front: int, mark: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes, each followed by ``mark``, with ``front`` marks before the
+    first; and where each text begins (and the total)."""
     data, offsets = text_bytes(texts)
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~_BLANK[data]
-    edges = np.diff(inside)
-    cut = offsets[(offsets > 0) & (offsets < len(data))]
-    touching = np.unique(cut[(inside[cut] == 1) & (inside[cut + 1] == 1)])
-    starts = np.union1d(np.flatnonzero(edges == 1), touching)
-    ends = np.union1d(np.flatnonzero(edges == -1), touching)
-    hashes = Rolling(data.astype(np.uint64) + np.uint64(1)).of(starts, ends)
-    return hashes, np.searchsorted(starts, offsets), starts, ends
+    n = len(offsets) - 1
+    out = np.full(len(data) + n + front, mark, dtype=np.uint8)
+    keep = np.ones(len(out), dtype=bool)
+    keep[:front] = False
+    keep[offsets[1:] + np.arange(n) + front] = False
+    out[keep] = data
+    return out, offsets + np.arange(n + 1) + front
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of all texts in order, and the index of each text's first
+    word (and the total)."""
+    data, offsets = framed(texts, 1, 32)
+    edges = np.flatnonzero(np.diff(_BLANK[data]))  # before each word's first byte, at its last
+    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    return Rolling(data.astype(np.uint64) + np.uint64(1)).of(starts, ends), np.searchsorted(starts, offsets)
 
 
 def anchors(items: Rolling, size: int, gram: int) -> np.ndarray:

@@ -41,7 +41,7 @@ _DARTS = round(BANDS * ROWS * (math.log(BANDS * ROWS) + 4))
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of every text, sorted, and the index where each
     text's begin (and the total)."""
-    hashes, first, _, _ = word_hashes(texts)
+    hashes, first = word_hashes(texts)
     items, count = Rolling(hashes), np.diff(first)
     sets = np.where(count > 0, np.maximum(count - size + 1, 1), 0)
     row = np.repeat(np.arange(len(count)), sets)

@@ -89,33 +89,31 @@ def _joined(docs: DataFrame, found: DataFrame) -> DataFrame:
     return docs.join(found, match, "left").drop("_id", "_hash")
 
 
-def _window_anchors(batch: pa.RecordBatch, size: int) -> tuple[Rolling, np.ndarray, np.ndarray, np.ndarray]:
-    """The words' hashes, every window inside one text (its first word and its
-    text's row) and its anchor."""
-    hashes, first, _, _ = word_hashes(batch["text"])
+def _window_anchors(batch: pa.RecordBatch, size: int) -> tuple[Rolling, np.ndarray, ...]:
+    """The words' hashes, where each text begins, and every window inside one text:
+    its first word, its text's row and its anchor."""
+    hashes, first = word_hashes(batch["text"])
     items = Rolling(hashes)
     anchor = anchors(items, size, GRAM)
     start = np.arange(len(anchor))
-    row = np.searchsorted(first, start, side="right") - 1
-    whole = start + size <= first[np.minimum(row + 1, len(first) - 1)]
-    return items, start[whole], row[whole], anchor[whole]
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))[:len(start)]
+    whole = start + size <= first[row + 1]
+    return items, first, start[whole], row[whole], anchor[whole]
 
 
 def _find_anchors(size: int) -> Found:
     def find(batch: pa.RecordBatch):
-        items, _, row, anchor = _window_anchors(batch, size)
+        items, first, _, row, anchor = _window_anchors(batch, size)
         new = np.ones(len(anchor), dtype=bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
         at, row = anchor[new], row[new]
-        first = word_hashes(batch["text"])[1]
         return items.of(at, at + GRAM), row, at - first[row]
     return find
 
 
 def _find_windows(size: int) -> Found:
     def find(batch: pa.RecordBatch):
-        items, start, row, anchor = _window_anchors(batch, size)
-        first = word_hashes(batch["text"])[1]
+        items, first, start, row, anchor = _window_anchors(batch, size)
         hits = batch["anchors"]
         counts = hits.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         marked = np.zeros(first[-1] + 1, dtype=bool)
