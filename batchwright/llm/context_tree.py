@@ -27,13 +27,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchwright.llm.hashing import framed, text_bytes, word_hashes
+from batchwright.llm.hashing import framed, small_batches, text_bytes, word_hashes
 from batchwright.llm.text import saved, whole_text
 from batchwright.session import ship_package
 
 DEPTH = 4
 NODES = 8192
-_GROUP_BYTES = 32_000_000
+_GROUP_BYTES = 8_000_000
 _END = np.uint64(0x5851F42D4C957F2D)   # hash that stands for the end mark
 _UPPER = np.arange(256, dtype=np.uint8)
 _UPPER[65:91] += 32
@@ -47,7 +47,7 @@ def _lowered(texts: pa.Array) -> pa.Array:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each stretch of ``DEPTH + 1`` bytes occurs, the latest byte lowest."""
-    for batch in batches:
+    for batch in small_batches(batches, 16_000_000):
         data, _ = framed(_lowered(batch["text"]), DEPTH, 0)
         gram = np.zeros(len(data) - DEPTH, dtype=np.int64)
         for back in range(DEPTH + 1):

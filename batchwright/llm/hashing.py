@@ -6,8 +6,11 @@ step. Two different items share a hash with a chance of about 2**-64 per pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -64,6 +67,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes of ``text`` (or one row), as
+    the hash arrays take many times the room of the text."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def framed(texts: pa.Array, front: int, mark: int) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes, each followed by ``mark``, with ``front`` marks before the
     first; and where each text begins (and the total)."""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.llm import exact_duplicates as exact
-from batchwright.llm import context_tree, mixing, near_duplicates, personal_data, quality, substring_duplicates, tokenization
+from batchwright.llm import repeated_stretches, substring_duplicates, tokenization
+from batchwright.llm import context_tree, mixing, near_duplicates, personal_data, quality
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,3 +79,9 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How probable each text is under models of the other documents."""
     return context_tree.scored(documents(spark, tables_dir))
+
+
+def stretch_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each text remains once long repeated byte sequences are cut."""
+    return (repeated_stretches.without_repeated_stretches(documents(spark, tables_dir))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchwright.llm.hashing import Rolling, mixed, word_hashes
+from batchwright.llm.hashing import Rolling, mixed, small_batches, word_hashes
 from batchwright.llm.text import keep_rows, saved, whole_text
 from batchwright.session import ship_package
 
@@ -93,7 +93,7 @@ def signatures(elements: np.ndarray, first: np.ndarray, k: int, darts: int) -> n
 
 def _sketch(size: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found, first = _shingles(batch["text"], size)
             values = signatures(found, first, BANDS * ROWS, _DARTS).reshape(-1, ROWS)
             powers = np.array([pow(0x9E3779B97F4A7C15, i, 2**64) for i in range(1, ROWS + 1)], dtype=np.uint64)
@@ -112,7 +112,7 @@ def _sketch(size: int):
 def _sets(size: int):
     """The shingle set of each text as packed 32-bit hashes."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found, first = _shingles(batch["text"], size)
             short = (found >> np.uint64(32)).astype("<u4")  # sorted within a text as before
             packed = [short[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]

@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchwright.llm.hashing import Rolling, anchors, word_hashes
+from batchwright.llm.hashing import Rolling, anchors, small_batches, word_hashes
 from batchwright.llm.text import whole_text
 from batchwright.session import ship_package
 
 GRAM = 8
-_FLUSH = 4_000_000
+_FLUSH = 1_000_000
 _SOLE, _FIRST, _AGAIN = 0, 1, 2
 Found = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -47,22 +47,20 @@ def _occurrences(hashes: np.ndarray, salt: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _located(find: Found) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that emits ``hash, state, doc_id, text_hash, pos`` for what ``find``
+    """A task that emits ``hash, state, key, pos`` for what ``find``
     returns as (hash, row in the batch, position)."""
     def emit(held: list) -> Iterator[pa.RecordBatch]:
-        hashes, pos = (np.concatenate([x[i] for x in held]) for i in (0, 1))
-        docs = pa.Table.from_batches([x[2] for x in held]).combine_chunks()
-        key = docs["text_hash"].to_numpy().astype(np.uint64) + pos.astype(np.uint64)
-        hashes, state = _occurrences(hashes, key * np.uint64(0x9E3779B97F4A7C15))
-        out = pa.table({"hash": hashes.view(np.int64), "state": state, "doc_id": docs["doc_id"],
-                        "text_hash": docs["text_hash"], "pos": pos.astype(np.int32)})
+        hashes, key, pos = map(np.concatenate, zip(*held))
+        place = (key.view(np.uint64) + pos.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        hashes, state = _occurrences(hashes, place)
+        out = pa.table({"hash": hashes.view(np.int64), "state": state, "key": key, "pos": pos.astype(np.int32)})
         yield from out.to_batches(max_chunksize=100_000)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, row, pos = find(batch)
-            held.append((hashes, pos, batch.select(["doc_id", "text_hash"]).take(pa.array(row))))
+            held.append((hashes, batch["key"].to_numpy()[row], pos))
             size += len(hashes)
             if size >= _FLUSH:
                 yield from emit(held)
@@ -72,21 +70,13 @@ def _located(find: Found) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return task
 
 
-def _repeated(docs: DataFrame, find: Found, name: str) -> DataFrame:
-    """``_id, _hash`` and an array ``name`` of the positions whose hash occurs at
-    least twice in the table."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.mapInArrow(_located(find), f"hash bigint, state tinyint, doc_id {id_type}, "
-                                           "text_hash bigint, pos int")
+def repeated_positions(docs: DataFrame, find: Found, name: str) -> DataFrame:
+    """``key`` and an array ``name`` of the positions whose hash occurs at least twice
+    in the table."""
+    rows = docs.mapInArrow(_located(find), "hash bigint, state tinyint, key bigint, pos int")
     here = Window.partitionBy("hash", F.col("state") == _AGAIN)
     return (rows.withColumn("n", F.count(F.lit(1)).over(here)).where(f"n > 1 or state <> {_SOLE}")
-            .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-            .agg(F.collect_set("pos").alias(name)))
-
-
-def _joined(docs: DataFrame, found: DataFrame) -> DataFrame:
-    match = docs["doc_id"].eqNullSafe(found["_id"]) & (docs["text_hash"] == found["_hash"])
-    return docs.join(found, match, "left").drop("_id", "_hash")
+            .groupBy("key").agg(F.collect_set("pos").alias(name)))
 
 
 def _window_anchors(batch: pa.RecordBatch, size: int) -> tuple[Rolling, np.ndarray, ...]:
@@ -127,7 +117,7 @@ def _find_windows(size: int) -> Found:
 def _cut(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Drop the words that the windows starting at ``starts`` cover."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             total, removed, kept = [], [], []
             for text, starts in zip(batch["text"].to_pylist(), batch["starts"]):
                 words = text.translate(_TO_BLANK).split(" ")
@@ -155,9 +145,9 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFr
     words are joined by single blanks."""
     ship_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", F.xxhash64(whole_text(F.col("text"))).alias("text_hash"),
+    docs = docs.select("doc_id", F.xxhash64("doc_id", whole_text(F.col("text"))).alias("key"),
                        whole_text(F.col("text")).alias("text"))
-    marked = _joined(docs, _repeated(docs, _find_anchors(window_words), "anchors"))
-    starts = _repeated(marked, _find_windows(window_words), "starts")
-    return _joined(docs, starts).mapInArrow(
+    marked = docs.join(repeated_positions(docs, _find_anchors(window_words), "anchors"), "key", "left")
+    starts = repeated_positions(marked, _find_windows(window_words), "starts")
+    return docs.join(starts, "key", "left").mapInArrow(
         _cut(window_words), f"doc_id {id_type}, n_words bigint, n_removed bigint, kept_text string")
