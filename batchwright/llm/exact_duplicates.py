@@ -21,7 +21,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchwright.llm.text import keep_rows, saved, whole_text
+from batchwright.llm.text import keep_rows, let, saved, whole_text
 
 BLOCK_BYTES = 16_384
 
@@ -59,12 +59,12 @@ def _named(parts: DataFrame) -> DataFrame:
 def document_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: ``row, doc_id, text_hash, text_sha256, level, name``;
     equal texts have equal ``(level, name)``."""
-    text = normalized(F.col("text")).cast("binary")
+    once = let(normalized(F.col("text")).cast("binary"), lambda data: F.struct(
+        F.sha2(data, 256).alias("sha"), _blocks(data, block_bytes).alias("blocks")))
     parts = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                         F.xxhash64(whole_text(F.col("text"))).alias("text_hash"),
-                         F.sha2(text, 256).alias("text_sha256"), _blocks(text, block_bytes).alias("b"))
-             .select("row", F.struct("doc_id", "text_hash", "text_sha256").alias("doc"),
-                     F.size("b").alias("n"), F.posexplode("b").alias("pos", "content"))
+                         F.xxhash64(whole_text(F.col("text"))).alias("text_hash"), once.alias("b"))
+             .select("row", F.struct("doc_id", "text_hash", F.col("b.sha").alias("text_sha256")).alias("doc"),
+                     F.size("b.blocks").alias("n"), F.posexplode("b.blocks").alias("pos", "content"))
              .withColumn("doc", F.when(F.col("pos") == 0, F.col("doc"))))
     level, done = 0, []
     while True:
