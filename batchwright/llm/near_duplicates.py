@@ -190,7 +190,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     texts = saved(sketch.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
                   .join(wanted, "node"), "candidates")
-    sets = saved(docs.join(texts, docs["doc_id"].eqNullSafe(F.col("one.doc_id"))
+    # Candidates grow with the corpus, so they are never broadcast.
+    sets = saved(docs.join(texts.hint("merge"), docs["doc_id"].eqNullSafe(F.col("one.doc_id"))
                            & (docs["text_hash"] == F.col("one.text_hash")))
                  .select("node", "text").mapInArrow(_sets(shingle_words), "node bigint, items binary")
                  .dropDuplicates(["node"]), "shingle-sets")
