@@ -24,7 +24,7 @@ def batch_number(name: str | Column) -> Column:
     does not end in a digit or the number does not fit an int.
     ``'Batch 007'`` gives 7, ``'Batch 12 '`` (trailing blank) gives NULL."""
     c = F.col(name) if isinstance(name, str) else name
-    digits = F.regexp_extract(c, r"([0-9]+)$", 1)
+    digits = F.regexp_extract(c, r"([0-9]+)\z", 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 

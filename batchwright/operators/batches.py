@@ -20,18 +20,14 @@ from pyspark.sql import functions as F
 
 from batchwright.constants import BATCH_PREFIX, ENTITY, MARKETS
 from batchwright.functions.expressions import batch_number, matching_markets
-from batchwright.operators.sizing import bounded_broadcast
-from batchwright.operators.tags import (is_ranked, live_rows, live_tag_dictionary,
-                                        model_type_filter, rank_names)
+from batchwright.operators.tags import live_rows, live_tag_dictionary, model_type_filter
 
 
 def _batch_links(tags: DataFrame, model_tags: DataFrame, entities: DataFrame) -> DataFrame:
     """Live ``Entity`` links to live ``Batch...`` tags of live entities:
-    ``entity_id, tag_id, tag_name, name_rank``."""
-    dictionary = live_tag_dictionary(tags)
-    rank = F.col("name_rank") if is_ranked(dictionary) else F.lit(None).cast("int")
-    batch_tags = (dictionary.where(F.col("name").startswith(BATCH_PREFIX))
-                  .select("tag_id", F.col("name").alias("tag_name"), rank.alias("name_rank")))
+    ``entity_id, tag_id, tag_name``."""
+    batch_tags = (live_tag_dictionary(tags).where(F.col("name").startswith(BATCH_PREFIX))
+                  .select("tag_id", F.col("name").alias("tag_name")))
     links = (model_type_filter(live_rows(model_tags), ENTITY)
              .select(F.col("model_id").alias("entity_id"), "tag_id")
              .join(batch_tags, "tag_id"))
@@ -41,9 +37,8 @@ def _batch_links(tags: DataFrame, model_tags: DataFrame, entities: DataFrame) ->
 
 def _targets(campaigns: DataFrame, campaign_targets: DataFrame) -> DataFrame:
     """Live targets of live campaigns: ``entity_id, campaign_id, campaign_name``."""
-    live_campaigns = bounded_broadcast(
-        live_rows(campaigns).select(F.col("id").alias("campaign_id"),
-                                    F.col("name").alias("campaign_name")))
+    live_campaigns = live_rows(campaigns).select(F.col("id").alias("campaign_id"),
+                                                 F.col("name").alias("campaign_name"))
     return (live_rows(campaign_targets).select("entity_id", "campaign_id")
             .join(live_campaigns, "campaign_id"))
 
@@ -65,30 +60,13 @@ def _best_per_campaign_name(per_entity: DataFrame, campaigns: DataFrame,
             .groupBy("campaign_name").agg(F.max(value).alias(value)))
 
 
-def _names(tags: DataFrame) -> DataFrame:
-    return rank_names(live_tag_dictionary(tags))
-
-
 def campaign_latest_batch(tags: DataFrame, model_tags: DataFrame, entities: DataFrame,
                           campaigns: DataFrame, campaign_targets: DataFrame) -> DataFrame:
     """Per non-NULL campaign name, the greatest chained batch tag name in binary
-    text order (``'Batch 9'`` beats ``'Batch 10'``). Maxima are taken over the
-    names' ranks and mapped back to names at the end."""
-    if not is_ranked(live_tag_dictionary(tags)):
-        per_entity = (_batch_links(tags, model_tags, entities)
-                      .groupBy("entity_id").agg(F.max("tag_name").alias("highest_batch_name")))
-        return _best_per_campaign_name(per_entity, campaigns, campaign_targets,
-                                       "highest_batch_name")
+    text order (``'Batch 9'`` beats ``'Batch 10'``)."""
     per_entity = (_batch_links(tags, model_tags, entities)
-                  .groupBy("entity_id").agg(F.max("name_rank").alias("name_rank")))
-    best = _best_per_campaign_name(per_entity, campaigns, campaign_targets, "name_rank")
-    return best.join(_names(tags), "name_rank").select(
-        "campaign_name", F.col("name").alias("highest_batch_name"))
-
-
-# Numeric ranking packs (batch number, name rank) into one long so the maximum
-# is a plain integer maximum: number first, then the greater name on ties.
-_RANK_BITS = 20
+                  .groupBy("entity_id").agg(F.max("tag_name").alias("highest_batch_name")))
+    return _best_per_campaign_name(per_entity, campaigns, campaign_targets, "highest_batch_name")
 
 
 def campaign_latest_batch_numeric(tags: DataFrame, model_tags: DataFrame,
@@ -97,29 +75,13 @@ def campaign_latest_batch_numeric(tags: DataFrame, model_tags: DataFrame,
     """Per campaign name, the chained batch tag with the greatest trailing
     number (ties to the greater name); names without trailing digits are
     ignored. Columns ``campaign_name, highest_batch_name, batch_no``."""
-    if not is_ranked(live_tag_dictionary(tags)):
-        best_text = (_batch_links(tags, model_tags, entities)
-                     .withColumn("batch_no", batch_number("tag_name"))
-                     .where(F.col("batch_no").isNotNull())
-                     .groupBy("entity_id").agg(F.max(F.struct("batch_no", "tag_name")).alias("b")))
-        best_text = _best_per_campaign_name(best_text, campaigns, campaign_targets, "b")
-        return best_text.select("campaign_name", F.col("b.tag_name").alias("highest_batch_name"),
-                                F.col("b.batch_no").alias("batch_no"))
-    packed = F.when(F.col("name_rank") < (1 << _RANK_BITS),
-                    F.col("batch_no").cast("long") * (1 << _RANK_BITS) + F.col("name_rank")
-                    ).otherwise(F.raise_error(F.lit("tag dictionary too large to rank batch tags"))
-                                .cast("long"))
-    ranked = (_batch_links(tags, model_tags, entities)
-              .withColumn("batch_no", batch_number("tag_name"))
-              .where(F.col("batch_no").isNotNull())
-              .groupBy("entity_id")
-              .agg(F.max(packed).alias("best")))
-    best = _best_per_campaign_name(ranked, campaigns, campaign_targets, "best")
-    decoded = best.select("campaign_name",
-                          F.shiftright("best", _RANK_BITS).cast("int").alias("batch_no"),
-                          (F.col("best") % (1 << _RANK_BITS)).cast("int").alias("name_rank"))
-    return decoded.join(_names(tags), "name_rank").select(
-        "campaign_name", F.col("name").alias("highest_batch_name"), "batch_no")
+    best = (_batch_links(tags, model_tags, entities)
+            .withColumn("batch_no", batch_number("tag_name"))
+            .where(F.col("batch_no").isNotNull())
+            .groupBy("entity_id").agg(F.max(F.struct("batch_no", "tag_name")).alias("b")))
+    best = _best_per_campaign_name(best, campaigns, campaign_targets, "b")
+    return best.select("campaign_name", F.col("b.tag_name").alias("highest_batch_name"),
+                       F.col("b.batch_no").alias("batch_no"))
 
 
 def campaign_prefix_join(latest: DataFrame, markets: Sequence[str] = MARKETS) -> DataFrame:

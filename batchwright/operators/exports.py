@@ -67,13 +67,15 @@ CASE_ORDER = ("entity_id", "case_id", "machines_approved_for_engagement",
 def case_export_rows(cases: DataFrame, model_tags: DataFrame, tags: DataFrame,
                      approvals: DataFrame, managers: DataFrame, batches: DataFrame,
                      settings: ExportSettings = ExportSettings(),
-                     markets: Sequence[str] = MARKETS, numbered: bool = True) -> DataFrame:
+                     markets: Sequence[str] = MARKETS, numbered: bool = True,
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Import rows for every pair of a live case and an approval row with its
     exact ``case_id``, where the case's own country tag is a market.
 
     ``batches`` holds ``market, batch_no``: the number each market exports
     under. ``file_row`` numbers each market's rows in workbook order; jobs that
-    only count rows pass ``numbered=False`` and get NULL instead."""
+    only count rows pass ``numbered=False`` and get NULL instead. ``keep`` adds
+    columns such as ``id``, the case's row id."""
     sheet = distinct_approvals(approvals).where(F.col("case_id").isNotNull()).select(
         "case_id", "machines_approved_for_engagement", "approved_machines_quantity",
         "all_time_machines", "sheet_file", "sheet_row")
@@ -112,8 +114,8 @@ def case_export_rows(cases: DataFrame, model_tags: DataFrame, tags: DataFrame,
         "machines_approved_for_engagement", "approved_machines_quantity", "all_time_machines",
     )
     if not numbered:
-        return out.withColumn("file_row", F.lit(None).cast("int")).select(*CASE_EXPORT_COLUMNS)
-    return number_rows(out, ["market"], CASE_ORDER, "file_row").select(*CASE_EXPORT_COLUMNS)
+        return out.withColumn("file_row", F.lit(None).cast("int")).select(*CASE_EXPORT_COLUMNS, *keep)
+    return number_rows(out, ["market"], CASE_ORDER, "file_row").select(*CASE_EXPORT_COLUMNS, *keep)
 
 
 CASE_EXPORT_COLUMNS = (

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwright.constants import CONTACT, MARKETS
-from batchwright.operators.sizing import bounded_broadcast
 from batchwright.operators.tags import batched_records, live_rows
 
 
@@ -101,7 +100,7 @@ def manager_lookup(rows: DataFrame, managers: DataFrame, country: str = "country
                    markets: Sequence[str] = MARKETS) -> DataFrame:
     """Adds ``manager_name, manager_email, manager_phone`` of the row's market;
     NULL for countries that are not markets. No row is dropped."""
-    table = bounded_broadcast(
+    table = (
         managers.where(F.col("market").isin(*markets))
         .select(F.col("market").alias("_manager_market"), "manager_name", "manager_email",
                 "manager_phone"))

@@ -16,14 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwright.constants import (BATCH_PREFIX, CATEGORY_BATCH, CATEGORY_COUNTRY,
                                    CATEGORY_DECISION, CATEGORY_REGION, ON_HOLD_TAG,
                                    UNQ_REASON_TAGS)
 from batchwright.functions.expressions import batch_number, is_live
-from batchwright.operators.sizing import bounded_broadcast, is_small
 
 PROFILE_COLUMNS = ("country", "region", "batch", "unq_reason", "investigation_on_hold",
                    "decisions")
@@ -40,39 +39,19 @@ def model_type_filter(model_tags: DataFrame, model_type: str) -> DataFrame:
 
 
 def live_tag_dictionary(tags: DataFrame) -> DataFrame:
-    """Live tags as ``(tag_id, name, tag_category_id)``, plus ``name_rank`` and a
-    broadcast mark when the dictionary is proven small.
-
-    ``name_rank`` numbers the distinct names in binary order, so the greatest
-    name of a group is the name of its greatest rank: maxima can be taken over
-    integers (hash aggregation) instead of strings (sort aggregation). Ranking
-    sorts the dictionary in one task, so it is only done under the size bound;
-    a larger dictionary is joined by shuffle and compared as text."""
-    live = live_rows(tags).select(F.col("id").alias("tag_id"), "name", "tag_category_id")
-    if not is_small(live):
-        return live
-    return F.broadcast(live.withColumn("name_rank",
-                                       F.dense_rank().over(Window.orderBy("name"))))
-
-
-def is_ranked(dictionary: DataFrame) -> bool:
-    return "name_rank" in dictionary.columns
-
-
-def rank_names(dictionary: DataFrame) -> DataFrame:
-    """``name_rank -> name`` for mapping maxima of ranks back to names."""
-    return F.broadcast(dictionary.select("name_rank", "name").distinct())
+    """Live tags as ``tag_id, name, tag_category_id``."""
+    return live_rows(tags).select(F.col("id").alias("tag_id"), "name", "tag_category_id")
 
 
 def tag_link_join(model_tags: DataFrame, tags: DataFrame,
                   model_type: str | None = None) -> DataFrame:
     """Live links joined to live tags: ``id, model_type, model_id, tag_id, name,
     tag_category_id``. Links to unknown or deleted tags drop out."""
-    return _ranked_links(model_tags, live_tag_dictionary(tags), model_type).select(
+    return _tagged_links(model_tags, live_tag_dictionary(tags), model_type).select(
         "id", "model_type", "model_id", "tag_id", "name", "tag_category_id")
 
 
-def _ranked_links(model_tags: DataFrame, dictionary: DataFrame,
+def _tagged_links(model_tags: DataFrame, dictionary: DataFrame,
                   model_type: str | None) -> DataFrame:
     links = live_rows(model_tags)
     if model_type is not None:
@@ -80,11 +59,6 @@ def _ranked_links(model_tags: DataFrame, dictionary: DataFrame,
     return links.select("id", "model_type", "model_id", "tag_id").join(dictionary, "tag_id")
 
 
-_RANKED = {"country": CATEGORY_COUNTRY, "region": CATEGORY_REGION, "batch": CATEGORY_BATCH}
-# EDU/GOV reasons coded by their binary order, so the greatest code is the greatest name.
-_REASON_CODES = {name: code for code, name in enumerate(sorted(UNQ_REASON_TAGS), start=1)}
-
-
 def _decisions(entries_source) -> F.Column:
     # One entry per distinct link (tag id, link id), ordered by tag id.
     entries = F.array_sort(F.collect_set(entries_source))
@@ -121,66 +95,13 @@ def tag_profile(model_tags: DataFrame, tags: DataFrame, model_type: str,
 
     ``records`` (a one-column frame of ids) restricts the pivot to those
     records before aggregating, which keeps the shuffle proportional to the
-    records a job actually needs. Names are aggregated as ranks and looked up
-    afterwards in the broadcast dictionary."""
-    columns = list(columns)
-    dictionary = live_tag_dictionary(tags)
-    links = _ranked_links(model_tags, dictionary, model_type)
+    records a job actually needs."""
+    links = _tagged_links(model_tags, live_tag_dictionary(tags), model_type)
     if records is not None:
         key = records.columns[0]
         links = links.join(records.select(F.col(key).alias("model_id")), "model_id",
                            "left_semi")
-    if not is_ranked(dictionary):
-        return profile_from_links(links, columns)
-    return name_ranked_profiles(aggregate_ranked_profiles(links, columns), dictionary, columns)
-
-
-def aggregate_ranked_profiles(links: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Per ``model_id``, the profile columns as integer codes: name ranks for
-    country, region and batch, a reason code, an on-hold flag; decisions as
-    text. Every aggregate is partial, so it also runs as a streaming
-    aggregation."""
-    name, cat, rank = F.col("name"), F.col("tag_category_id"), F.col("name_rank")
-    aggs = []
-    for c in columns:
-        if c in _RANKED:
-            aggs.append(F.max(F.when(cat == _RANKED[c], rank)).alias(f"_{c}_rank"))
-        elif c == "unq_reason":
-            code = None
-            for reason, value in _REASON_CODES.items():
-                code = (F.when(name == reason, F.lit(value)) if code is None
-                        else code.when(name == reason, F.lit(value)))
-            aggs.append(F.max(code).alias("_unq_code"))
-        elif c == "investigation_on_hold":
-            aggs.append(F.max(F.when(name == ON_HOLD_TAG, F.lit(1))).alias("_on_hold"))
-        elif c == "decisions":
-            aggs.append(_decisions(F.when(cat == CATEGORY_DECISION,
-                                          F.struct("tag_id", "id", "name"))).alias("decisions"))
-        else:
-            raise ValueError(f"unknown profile column {c!r}")
-    return links.groupBy("model_id").agg(*aggs)
-
-
-def name_ranked_profiles(coded: DataFrame, dictionary: DataFrame,
-                         columns: Iterable[str]) -> DataFrame:
-    """Turn the codes of ``aggregate_ranked_profiles`` back into tag names."""
-    columns = list(columns)
-    out = coded
-    names = rank_names(dictionary)
-    for c in columns:
-        if c in _RANKED:
-            lookup = names.select(F.col("name_rank").alias(f"_{c}_rank"), F.col("name").alias(c))
-            out = out.join(lookup, f"_{c}_rank", "left")
-    reason = None
-    for reason_name, value in _REASON_CODES.items():
-        reason = (F.when(F.col("_unq_code") == value, F.lit(reason_name)) if reason is None
-                  else reason.when(F.col("_unq_code") == value, F.lit(reason_name)))
-    select = {
-        "unq_reason": reason,
-        "investigation_on_hold": F.when(F.col("_on_hold") == 1, F.lit(ON_HOLD_TAG)),
-    }
-    return out.select("model_id", *[select[c].alias(c) if c in select else F.col(c)
-                                    for c in columns])
+    return profile_from_links(links, columns)
 
 
 def tag_category_pivot(model_tags: DataFrame, tags: DataFrame, model_type: str) -> DataFrame:
@@ -210,8 +131,7 @@ def batch_numbers(tags: DataFrame) -> DataFrame:
 
 def batched_records(model_tags: DataFrame, tags: DataFrame, model_type: str) -> DataFrame:
     """Ids of records with a live link to a live batch-category tag."""
-    batch_tags = bounded_broadcast(
-        live_rows(tags).where(F.col("tag_category_id") == CATEGORY_BATCH)
-        .select(F.col("id").alias("tag_id")))
+    batch_tags = (live_rows(tags).where(F.col("tag_category_id") == CATEGORY_BATCH)
+                  .select(F.col("id").alias("tag_id")))
     links = model_type_filter(live_rows(model_tags), model_type).select("model_id", "tag_id")
     return links.join(batch_tags, "tag_id", "left_semi").select("model_id")

@@ -17,12 +17,10 @@ from batchwright.constants import (BATCH_PREFIX, CASE, CONTACT, ENTITY, MARKETS,
                                    RECORD_TYPES)
 from batchwright.operators.batches import markets_frame
 from batchwright.operators.selection import approval_keys, distinct_approvals
-from batchwright.operators.sizing import bounded_broadcast
 from batchwright.operators.tags import (batched_records, live_rows, model_type_filter,
                                         tag_link_join, tag_profile)
 from batchwright.plans.batching import fixed_plan
-from batchwright.plans.exporting import CASE_EXPORT_SQL, CONTACT_EXPORT_SQL, case_rows, \
-    contact_rows
+from batchwright.plans.exporting import case_rows, contact_rows
 from batchwright.session import run_dir
 from batchwright.sources.tables import CRM_TABLES, CrmTables
 
@@ -43,7 +41,7 @@ def _typed_live_links(t: CrmTables) -> DataFrame:
 
 
 def _tag_states(t: CrmTables) -> DataFrame:
-    return bounded_broadcast(t.tags.select(F.col("id").alias("tag_id"),
+    return (t.tags.select(F.col("id").alias("tag_id"),
                                            F.col("deleted_at").isNotNull().alias("tag_deleted")))
 
 
@@ -158,23 +156,6 @@ def case_entity_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFr
             .select("id", "case_id", "entity_id", "case_country", "entity_country"))
 
 
-def _country_sql(model_type: str) -> str:
-    return f"""
-SELECT l.model_id, max(t.name) FILTER (WHERE t.tag_category_id = 1) AS country,
-       max(t.name) FILTER (WHERE t.tag_category_id = 2) AS batch
-FROM model_tags l JOIN tags t ON l.tag_id = t.id AND t.deleted_at IS NULL
-WHERE l.deleted_at IS NULL AND l.model_type = '{model_type}' GROUP BY l.model_id
-"""
-
-
-CASE_ENTITY_COUNTRY_MISMATCH_SQL = f"""
-SELECT c.id, c.case_id, c.entity_id, pc.country AS case_country, pe.country AS entity_country
-FROM cases c JOIN ({_country_sql('Case')}) pc ON pc.model_id = c.id
-JOIN ({_country_sql('Entity')}) pe ON pe.model_id = c.entity_id
-WHERE c.deleted_at IS NULL AND pc.country <> pe.country
-"""
-
-
 def tag_usage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live link and record counts per tag and record type."""
     t = CrmTables(spark, tables_dir)
@@ -229,21 +210,6 @@ def unbatched_contacts_by_market(spark: SparkSession, tables_dir: str,
                                 for c in ("n_contacts", "n_unbatched")]))
 
 
-_MARKETS_SQL = "(VALUES ('Japan'), ('Peru'), ('Philippines'), ('UAE')) AS m(market)"
-
-UNBATCHED_CONTACTS_BY_MARKET_SQL = f"""
-WITH p AS ({_country_sql('Entity')}),
-b AS (SELECT DISTINCT l.model_id FROM model_tags l JOIN tags t ON l.tag_id = t.id
-      AND t.deleted_at IS NULL AND t.tag_category_id = 2
-      WHERE l.deleted_at IS NULL AND l.model_type = 'Contact'),
-c AS (SELECT c.id, p.country, b.model_id IS NULL AS unbatched
-      FROM contacts c JOIN p ON p.model_id = c.parent_entity_id
-      LEFT JOIN b ON b.model_id = c.id WHERE c.deleted_at IS NULL)
-SELECT m.market, count(c.id) AS n_contacts, count(c.id) FILTER (WHERE c.unbatched) AS n_unbatched
-FROM {_MARKETS_SQL} LEFT JOIN c ON c.country = m.market GROUP BY m.market
-"""
-
-
 def batch_distribution(spark: SparkSession, tables_dir: str,
                        markets: Sequence[str] = MARKETS) -> DataFrame:
     """Live entities per market and batch tag."""
@@ -256,14 +222,6 @@ def batch_distribution(spark: SparkSession, tables_dir: str,
             .agg(F.count(F.lit(1)).alias("n_entities")))
 
 
-BATCH_DISTRIBUTION_SQL = f"""
-SELECT p.country AS market, p.batch, count(*) AS n_entities
-FROM entities e JOIN ({_country_sql('Entity')}) p ON p.model_id = e.id
-WHERE e.deleted_at IS NULL AND p.country IN ('Japan', 'Peru', 'Philippines', 'UAE')
-GROUP BY p.country, p.batch
-"""
-
-
 def campaign_batch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per live campaign: live targeted entities, how many carry a batch tag, and
     the highest 'Batch...' tag among them."""
@@ -275,7 +233,7 @@ def campaign_batch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     entity_ids = members.select("entity_id")
     batch = tag_profile(t.model_tags, t.tags, ENTITY, ("batch",), records=entity_ids).select(
         F.col("model_id").alias("entity_id"), "batch")
-    prefix_tags = bounded_broadcast(
+    prefix_tags = (
         live_rows(t.tags).where(F.col("name").startswith(BATCH_PREFIX))
         .select(F.col("id").alias("tag_id"), F.col("name").alias("tag_name")))
     highest = (model_type_filter(live_rows(t.model_tags), ENTITY)
@@ -297,25 +255,6 @@ def campaign_batch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "highest_batch_name"))
 
 
-CAMPAIGN_BATCH_COVERAGE_SQL = f"""
-WITH m AS (SELECT DISTINCT ct.campaign_id, ct.entity_id FROM campaign_targets ct
-           JOIN entities e ON e.id = ct.entity_id AND e.deleted_at IS NULL
-           WHERE ct.deleted_at IS NULL),
-p AS ({_country_sql('Entity')}),
-h AS (SELECT l.model_id, max(t.name) AS top_tag FROM model_tags l JOIN tags t
-      ON l.tag_id = t.id AND t.deleted_at IS NULL AND starts_with(t.name, 'Batch')
-      WHERE l.deleted_at IS NULL AND l.model_type = 'Entity' GROUP BY l.model_id),
-agg AS (SELECT m.campaign_id, count(*) AS n_entities,
-               count(*) FILTER (WHERE p.batch IS NOT NULL) AS n_batched,
-               max(h.top_tag) AS highest_batch_name
-        FROM m LEFT JOIN p ON p.model_id = m.entity_id LEFT JOIN h ON h.model_id = m.entity_id
-        GROUP BY m.campaign_id)
-SELECT c.id AS campaign_id, c.name AS campaign_name, coalesce(a.n_entities, 0) AS n_entities,
-  coalesce(a.n_batched, 0) AS n_batched, a.highest_batch_name
-FROM campaigns c LEFT JOIN agg a ON a.campaign_id = c.id WHERE c.deleted_at IS NULL
-"""
-
-
 def approved_quantity_quantiles(spark: SparkSession, tables_dir: str,
                                 accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of approved quantities per market
@@ -362,27 +301,6 @@ def approval_funnel(spark: SparkSession, tables_dir: str,
     return out
 
 
-APPROVAL_FUNNEL_SQL = f"""
-WITH k AS (SELECT DISTINCT case_id FROM approvals WHERE case_id IS NOT NULL),
-pc AS ({_country_sql('Case')})
-SELECT 'approval_rows' AS stage,
-  (SELECT count(*) FROM (SELECT DISTINCT sheet_file, sheet_row FROM approvals)) AS n
-UNION ALL SELECT 'distinct_keys', (SELECT count(*) FROM k)
-UNION ALL SELECT 'keys_with_case',
-  (SELECT count(*) FROM k WHERE case_id IN (SELECT case_id FROM cases))
-UNION ALL SELECT 'keys_with_live_case',
-  (SELECT count(*) FROM k WHERE case_id IN (SELECT case_id FROM cases WHERE deleted_at IS NULL))
-UNION ALL SELECT 'keys_in_market',
-  (SELECT count(*) FROM k WHERE case_id IN (
-     SELECT c.case_id FROM cases c JOIN pc ON pc.model_id = c.id
-     WHERE c.deleted_at IS NULL AND pc.country IN ('Japan', 'Peru', 'Philippines', 'UAE')))
-UNION ALL SELECT 'case_export_rows', (SELECT count(*) FROM ({CASE_EXPORT_SQL}))
-UNION ALL SELECT 'case_export_entities',
-  (SELECT count(DISTINCT entity_id) FROM ({CASE_EXPORT_SQL}))
-UNION ALL SELECT 'contact_export_rows', (SELECT count(*) FROM ({CONTACT_EXPORT_SQL}))
-"""
-
-
 # ---------------------------------------------------------------------------
 # Quality report over the landed tables
 
@@ -418,7 +336,7 @@ def quality_report(t: CrmTables) -> DataFrame:
     for name in CRM_TABLES:
         parts.extend(_table_metrics(name, t.get(name)))
     mt = t.model_tags
-    tag_ids = bounded_broadcast(t.tags.select(F.col("id").alias("tag_id")).distinct())
+    tag_ids = (t.tags.select(F.col("id").alias("tag_id")).distinct())
     parts.append(_count("model_tags", "unknown_tag", mt.join(tag_ids, "tag_id", "left_anti")))
     records = _records(t).select("model_type", "model_id")
     parts.append(_count("model_tags", "unknown_record",
@@ -437,7 +355,7 @@ def quality_report(t: CrmTables) -> DataFrame:
                         t.contacts.where(F.col("parent_entity_id").isNotNull())
                         .join(entity_ids.withColumnRenamed("entity_id", "parent_entity_id"),
                               "parent_entity_id", "left_anti")))
-    campaign_ids = bounded_broadcast(t.campaigns.select(F.col("id").alias("campaign_id")))
+    campaign_ids = (t.campaigns.select(F.col("id").alias("campaign_id")))
     parts.append(_count("campaign_targets", "unknown_campaign",
                         t.campaign_targets.join(campaign_ids, "campaign_id", "left_anti")))
     parts.append(_count("campaign_targets", "unknown_entity",
@@ -546,27 +464,6 @@ def approvals_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
-APPROVALS_VALIDATION_SQL = f"""
-WITH r AS (SELECT sheet_file, sheet_row, any_value(case_id) AS case_id FROM approvals
-           GROUP BY sheet_file, sheet_row),
-pc AS ({_country_sql('Case')}),
-k AS (SELECT c.case_id, count(*) FILTER (WHERE c.deleted_at IS NULL) AS n_live,
-             bool_or(c.deleted_at IS NULL AND pc.country IN ('Japan', 'Peru', 'Philippines', 'UAE'))
-               AS in_market
-      FROM cases c LEFT JOIN pc ON pc.model_id = c.id GROUP BY c.case_id),
-n AS (SELECT case_id, count(*) AS n_rows FROM r WHERE case_id IS NOT NULL GROUP BY case_id)
-SELECT r.sheet_file, r.sheet_row, r.case_id,
-  CASE WHEN r.case_id IS NULL OR r.case_id = '' THEN 'null_key'
-       WHEN r.case_id <> trim(r.case_id) THEN 'blank_padded'
-       WHEN k.n_live IS NULL THEN 'unknown'
-       WHEN k.n_live = 0 THEN 'deleted_only'
-       WHEN NOT coalesce(k.in_market, false) THEN 'no_market'
-       ELSE 'ok' END AS status,
-  coalesce(n.n_rows > 1, false) AS repeated_key
-FROM r LEFT JOIN k ON k.case_id = r.case_id LEFT JOIN n ON n.case_id = r.case_id
-"""
-
-
 def approval_key_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approval rows whose key has leading or trailing blanks and would match a
     live case once trimmed: what padded keys keep out of the exports, with the

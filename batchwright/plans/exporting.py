@@ -7,18 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwright.constants import CASE
+from batchwright.constants import (CASE, CASE_IMPORT_HEADERS, CONTACT_IMPORT_HEADERS, KIND_CASES,
+                                   KIND_CONTACTS)
+from batchwright.functions.expressions import export_file_name as file_name_expr
 from batchwright.operators import exports as ops
-from batchwright.operators.tags import live_rows, tag_profile
+from batchwright.operators.tags import tag_profile
 from batchwright.operators.exports import ExportSettings
-from batchwright.plans.batching import (MARKET_BATCH_STATE_NUMERIC_SQL, MARKET_BATCH_STATE_SQL,
-                                        fixed_plan, plan)
+from batchwright.plans.batching import fixed_plan, plan
+from batchwright.session import run_dir
 from batchwright.sources.tables import CrmTables
+from batchwright.sources.workbooks import write_market_workbooks
 
 
 def case_rows(spark: SparkSession, tables_dir: str, held: Sequence[str] = (),
               numeric: bool = False, settings: ExportSettings = ExportSettings(),
-              numbered: bool = True, batch_plan: DataFrame | None = None) -> DataFrame:
+              numbered: bool = True, batch_plan: DataFrame | None = None,
+              keep: Sequence[str] = ()) -> DataFrame:
     """Case import rows under each market's next batch number, from
     ``batch_plan`` when the caller already holds the plan."""
     t = CrmTables(spark, tables_dir)
@@ -26,7 +30,7 @@ def case_rows(spark: SparkSession, tables_dir: str, held: Sequence[str] = (),
         batch_plan = plan(spark, tables_dir, held, numeric)
     batches = batch_plan.select("market", F.col("next_batch_no").alias("batch_no"))
     return ops.case_export_rows(t.cases, t.model_tags, t.tags, t.approvals,
-                                t.account_managers, batches, settings, numbered=numbered)
+                                t.account_managers, batches, settings, numbered=numbered, keep=keep)
 
 
 def contact_rows(spark: SparkSession, tables_dir: str, next_batch: bool = False,
@@ -43,15 +47,40 @@ def contact_rows(spark: SparkSession, tables_dir: str, next_batch: bool = False,
                                    batches, include_batched, numbered)
 
 
+def _issued(rows: DataFrame, batch_plan: DataFrame, kind: str, number: str) -> DataFrame:
+    """Save ``rows``, write them as one workbook per market of the plan (header-only
+    for a market without rows) and return the saved rows."""
+    spark = rows.sparkSession
+    folder = run_dir(spark, f"{kind.lower()}-export")
+    rows.write.parquet(f"{folder}/rows")
+    saved = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    names = batch_plan.select("market", file_name_expr(ExportSettings().file_prefix, "market",
+                                                       number, kind).alias("file_name"))
+    headers = CASE_IMPORT_HEADERS if kind == KIND_CASES else CONTACT_IMPORT_HEADERS
+    (write_market_workbooks(names, saved, f"{folder}/workbooks", headers)
+     .write.parquet(f"{folder}/manifest"))
+    return saved
+
+
+def _issued_contacts(spark: SparkSession, tables_dir: str, number: str = "batch_no",
+                     include_batched: bool = False) -> DataFrame:
+    p = fixed_plan(CrmTables(spark, tables_dir))
+    rows = contact_rows(spark, tables_dir, number == "next_batch_no", include_batched, batch_plan=p)
+    return _issued(rows, p, KIND_CONTACTS, number)
+
+
 def case_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Case import rows of every market's next batch, all markets advancing."""
-    return case_rows(spark, tables_dir)
+    """Case import rows of every market's next batch, all markets advancing; also
+    written as one workbook per market in a new folder under the shared folder."""
+    p = fixed_plan(CrmTables(spark, tables_dir))
+    return _issued(case_rows(spark, tables_dir, batch_plan=p), p, KIND_CASES, "next_batch_no")
 
 
 def case_export_held(spark: SparkSession, tables_dir: str,
                      held: Sequence[str] = ("Peru",)) -> DataFrame:
-    """Case export with Peru held on its current batch number."""
-    return case_rows(spark, tables_dir, held).select(
+    """Case export and workbooks with Peru held on its current batch number."""
+    p = fixed_plan(CrmTables(spark, tables_dir), held)
+    return _issued(case_rows(spark, tables_dir, batch_plan=p), p, KIND_CASES, "next_batch_no").select(
         "market", "batch_no", "file_row", "entity_id", "case_id", "entity_tags", "case_tags",
         "revenue_opportunity_invoice_item_0_quantity", "entity_total_machines", "sheet_file",
         "sheet_row")
@@ -65,18 +94,19 @@ def case_export_numeric_order(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def contact_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unbatched contacts of approved entities under each market's current batch."""
-    return contact_rows(spark, tables_dir)
+    """Unbatched contacts of approved entities under each market's current batch,
+    also written as workbooks."""
+    return _issued_contacts(spark, tables_dir)
 
 
 def contact_export_with_batched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contact export that keeps contacts already carrying a batch tag."""
-    return contact_rows(spark, tables_dir, include_batched=True)
+    return _issued_contacts(spark, tables_dir, include_batched=True)
 
 
 def contact_export_next_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contact export labelled with the case export's next batch numbers."""
-    return contact_rows(spark, tables_dir, next_batch=True)
+    return _issued_contacts(spark, tables_dir, "next_batch_no")
 
 
 def contact_export_adhoc(spark: SparkSession, tables_dir: str, market: str = "Peru",
@@ -131,155 +161,6 @@ def export_entity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("n_contacts", F.lit(0)).cast("bigint").alias("n_contacts")))
 
 
-_APPROVAL_PAIRS_SQL = """
-WITH sheet AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sheet_file, sheet_row) AS rn
-                 FROM approvals) WHERE rn = 1 AND case_id IS NOT NULL),
-case_tags AS (
-  SELECT l.model_id, max(t.name) FILTER (WHERE t.tag_category_id = 1) AS country,
-         max(t.name) FILTER (WHERE t.tag_category_id = 3) AS region
-  FROM model_tags l JOIN tags t ON l.tag_id = t.id AND t.deleted_at IS NULL
-  WHERE l.deleted_at IS NULL AND l.model_type = 'Case' GROUP BY l.model_id)
-"""
-
-
-def _case_export_sql(batch_sql: str) -> str:
-    return _APPROVAL_PAIRS_SQL + f""",
-batches AS ({batch_sql}),
-rows AS (
-  SELECT b.market, b.n AS batch_no, c.id, c.entity_id, c.case_id, ct.country, ct.region,
-         s.machines_approved_for_engagement AS years, s.approved_machines_quantity AS qty,
-         s.all_time_machines AS total, s.sheet_file, s.sheet_row
-  FROM cases c JOIN sheet s ON s.case_id = c.case_id
-  JOIN case_tags ct ON ct.model_id = c.id
-  JOIN batches b ON b.market = ct.country
-  WHERE c.deleted_at IS NULL)
-SELECT r.market, CAST(r.batch_no AS INTEGER) AS batch_no,
-  CAST(row_number() OVER (PARTITION BY r.market ORDER BY r.entity_id NULLS LAST,
-       r.case_id NULLS LAST, r.years NULLS LAST, r.qty NULLS LAST, r.total NULLS LAST,
-       r.sheet_file NULLS LAST, r.sheet_row NULLS LAST, r.id) AS INTEGER) AS file_row,
-  r.entity_id, r.case_id, 'Ready for Engagement' AS case_investigation_status,
-  m.manager_name AS entity_account_manager, m.manager_email AS entity_account_managers,
-  m.manager_phone AS entity_account_manager_phone,
-  m.manager_email AS entity_account_manager_email,
-  r.country || ',' || CASE WHEN r.region IS NULL THEN '' ELSE r.region || ',' END
-    || 'Batch ' || CAST(r.batch_no AS VARCHAR) || ',Send Scheduled Emails' AS entity_tags,
-  r.years AS entity_years_machines_approved_for_engagement,
-  r.years AS case_years_machines_approved_for_engagement,
-  'Client Approved,Batch ' || CAST(r.batch_no AS VARCHAR) AS case_tags,
-  'Client' AS revenue_opportunity_recipient_type,
-  '01. Notification (System)' AS revenue_opportunity_status,
-  'Product A' AS revenue_opportunity_invoice_item_0_product,
-  CAST(3 AS INTEGER) AS revenue_opportunity_invoice_item_0_term,
-  r.qty AS revenue_opportunity_invoice_item_0_quantity,
-  m.manager_name AS revenue_opportunity_ro_account_manager,
-  '2025-01-15' AS revenue_opportunity_effective_date,
-  r.total AS entity_total_machines, r.qty AS entity_actionable_machines,
-  r.case_id AS entity_case_id, r.sheet_file, r.sheet_row
-FROM rows r LEFT JOIN account_managers m ON m.market = r.market
-"""
-
-
-CASE_EXPORT_SQL = _case_export_sql(
-    f"SELECT market, batch_no + 1 AS n FROM ({MARKET_BATCH_STATE_SQL})")
-
-CASE_EXPORT_PERU_HELD_SQL = f"""
-SELECT market, batch_no, file_row, entity_id, case_id, entity_tags, case_tags,
-  revenue_opportunity_invoice_item_0_quantity, entity_total_machines, sheet_file, sheet_row
-FROM ({_case_export_sql(
-    "SELECT market, CASE WHEN market = 'Peru' THEN batch_no ELSE batch_no + 1 END AS n "
-    f"FROM ({MARKET_BATCH_STATE_SQL})")})
-"""
-
-CASE_EXPORT_NUMERIC_SQL = f"""
-SELECT market, batch_no, file_row, entity_id, case_id, entity_tags, case_tags,
-  sheet_file, sheet_row
-FROM ({_case_export_sql(f"SELECT market, batch_no + 1 AS n FROM ({MARKET_BATCH_STATE_NUMERIC_SQL})")})
-"""
-
-CASE_ORDER_SQL = f"""
-SELECT market, file_row, entity_id, case_id, sheet_file, sheet_row FROM ({CASE_EXPORT_SQL})
-"""
-
-
-def _contact_export_sql(batch_sql: str, include_batched: bool = False) -> str:
-    unbatched = "" if include_batched else """
-    AND NOT EXISTS (SELECT 1 FROM model_tags l JOIN tags t ON l.tag_id = t.id
-                    AND t.deleted_at IS NULL AND t.tag_category_id = 2
-                    WHERE l.deleted_at IS NULL AND l.model_type = 'Contact'
-                      AND l.model_id = c.id)"""
-    return f"""
-WITH entity_tags AS (
-  SELECT l.model_id, max(t.name) FILTER (WHERE t.tag_category_id = 1) AS country,
-         max(t.name) FILTER (WHERE t.tag_category_id = 3) AS region
-  FROM model_tags l JOIN tags t ON l.tag_id = t.id AND t.deleted_at IS NULL
-  WHERE l.deleted_at IS NULL AND l.model_type = 'Entity' GROUP BY l.model_id),
-batches AS ({batch_sql}),
-rows AS (
-  SELECT b.market, b.n AS batch_no, c.parent_entity_id AS entity_id, c.id AS contact_id,
-         e.country, e.region
-  FROM contacts c JOIN entity_tags e ON e.model_id = c.parent_entity_id
-  JOIN batches b ON b.market = e.country
-  WHERE c.deleted_at IS NULL {unbatched}
-    AND EXISTS (SELECT 1 FROM cases k WHERE k.entity_id = c.parent_entity_id
-                AND k.case_id IN (SELECT case_id FROM approvals WHERE case_id IS NOT NULL)))
-SELECT market, CAST(batch_no AS INTEGER) AS batch_no,
-  CAST(row_number() OVER (PARTITION BY market ORDER BY entity_id, contact_id) AS INTEGER)
-    AS file_row, entity_id, contact_id,
-  country || ',' || CASE WHEN region IS NULL THEN '' ELSE region || ',' END
-    || 'Batch ' || CAST(batch_no AS VARCHAR) || ',Send Scheduled Emails' AS contact_tags
-FROM rows
-"""
-
-
-CONTACT_EXPORT_SQL = _contact_export_sql(f"SELECT market, batch_no AS n FROM ({MARKET_BATCH_STATE_SQL})")
-CONTACT_EXPORT_WITH_BATCHED_SQL = _contact_export_sql(
-    f"SELECT market, batch_no AS n FROM ({MARKET_BATCH_STATE_SQL})", include_batched=True)
-CONTACT_EXPORT_NEXT_BATCH_SQL = _contact_export_sql(
-    f"SELECT market, batch_no + 1 AS n FROM ({MARKET_BATCH_STATE_SQL})")
-CONTACT_ORDER_SQL = f"""
-SELECT market, file_row, entity_id, contact_id FROM ({CONTACT_EXPORT_SQL})
-"""
-
-PERU_ADHOC_CONTACTS_SQL = """
-WITH entity_tags AS (
-  SELECT l.model_id, max(t.name) FILTER (WHERE t.tag_category_id = 1) AS country,
-         max(t.name) FILTER (WHERE t.tag_category_id = 3) AS region
-  FROM model_tags l JOIN tags t ON l.tag_id = t.id AND t.deleted_at IS NULL
-  WHERE l.deleted_at IS NULL AND l.model_type = 'Entity' GROUP BY l.model_id)
-SELECT c.parent_entity_id AS entity_id, e.country, c.id AS contact_id,
-  e.country || ',' || CASE WHEN e.region IS NULL THEN '' ELSE e.region || ',' END
-    || 'Batch 7,Send Scheduled Emails' AS contact_tags
-FROM contacts c JOIN entity_tags e ON e.model_id = c.parent_entity_id
-WHERE c.deleted_at IS NULL AND e.country = 'Peru'
-  AND NOT EXISTS (SELECT 1 FROM model_tags l JOIN tags t ON l.tag_id = t.id
-                  AND t.deleted_at IS NULL AND t.tag_category_id = 2
-                  WHERE l.deleted_at IS NULL AND l.model_type = 'Contact'
-                    AND l.model_id = c.id)
-  AND EXISTS (SELECT 1 FROM cases k WHERE k.entity_id = c.parent_entity_id
-              AND k.case_id IN (SELECT case_id FROM approvals
-                                WHERE case_id IS NOT NULL AND sheet_row <= 21))
-"""
-
-NEXT_BATCH_PREVIEW_SQL = f"""
-WITH ce AS (SELECT market, count(*) AS n, count(DISTINCT entity_id) AS ne
-            FROM ({CASE_EXPORT_SQL}) GROUP BY market),
-co AS (SELECT market, count(*) AS n FROM ({CONTACT_EXPORT_SQL}) GROUP BY market)
-SELECT s.market, s.batch_no, s.batch_no + 1 AS next_batch_no,
-  coalesce(ce.n, 0) AS n_case_rows, coalesce(ce.ne, 0) AS n_case_entities,
-  coalesce(co.n, 0) AS n_contact_rows
-FROM ({MARKET_BATCH_STATE_SQL}) s LEFT JOIN ce ON ce.market = s.market LEFT JOIN co ON co.market = s.market
-"""
-
-EXPORT_ENTITY_GAPS_SQL = f"""
-WITH ce AS (SELECT market, entity_id, count(*) AS n FROM ({CASE_EXPORT_SQL})
-            WHERE entity_id IS NOT NULL GROUP BY market, entity_id),
-co AS (SELECT entity_id, count(*) AS n FROM ({CONTACT_EXPORT_SQL}) GROUP BY entity_id)
-SELECT ce.market, ce.entity_id, ce.n AS n_case_rows, coalesce(co.n, 0) AS n_contacts
-FROM ce LEFT JOIN co ON co.entity_id = ce.entity_id
-"""
-
-
 def contact_export_numeric_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contact export under each market's current batch with batch tags ranked by
     their number, the contact-side twin of the numeric case export."""
@@ -289,33 +170,14 @@ def contact_export_numeric_order(spark: SparkSession, tables_dir: str) -> DataFr
                                    batches)
 
 
-CONTACT_EXPORT_NUMERIC_SQL = _contact_export_sql(
-    f"SELECT market, batch_no AS n FROM ({MARKET_BATCH_STATE_NUMERIC_SQL})")
-
-
 def rebatched_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the next case export whose case already carries a live batch tag:
     exporting them would put a case into a second batch."""
     t = CrmTables(spark, tables_dir)
-    rows = case_rows(spark, tables_dir, numbered=False)
-    ids = (live_rows(t.cases).select("id", "case_id")
-           .join(rows.select("case_id").distinct(), "case_id", "left_semi"))
-    batches = (tag_profile(t.model_tags, t.tags, CASE, ("batch",), records=ids.select("id"))
+    rows = case_rows(spark, tables_dir, numbered=False, keep=("id",))
+    batches = (tag_profile(t.model_tags, t.tags, CASE, ("batch",), records=rows.select("id"))
                .where(F.col("batch").isNotNull())
-               .join(ids.withColumnRenamed("id", "model_id"), "model_id"))
-    return rows.join(batches.select("case_id", F.col("batch").alias("current_batch"),
-                                    F.col("model_id").alias("case_row_id")), "case_id").select(
-        "market", "batch_no", "entity_id", "case_id", "case_row_id", "current_batch",
-        "sheet_file", "sheet_row")
-
-
-REBATCHED_CASES_SQL = f"""
-WITH e AS ({CASE_EXPORT_SQL}),
-b AS (SELECT l.model_id, max(t.name) FILTER (WHERE t.tag_category_id = 2) AS batch
-      FROM model_tags l JOIN tags t ON l.tag_id = t.id AND t.deleted_at IS NULL
-      WHERE l.deleted_at IS NULL AND l.model_type = 'Case' GROUP BY l.model_id)
-SELECT e.market, e.batch_no, e.entity_id, e.case_id, c.id AS case_row_id,
-  b.batch AS current_batch, e.sheet_file, e.sheet_row
-FROM e JOIN cases c ON c.case_id = e.case_id AND c.deleted_at IS NULL
-JOIN b ON b.model_id = c.id AND b.batch IS NOT NULL
-"""
+               .select(F.col("model_id").alias("id"), F.col("batch").alias("current_batch")))
+    return rows.join(batches, "id").select(
+        "market", "batch_no", "entity_id", "case_id", F.col("id").alias("case_row_id"),
+        "current_batch", "sheet_file", "sheet_row")

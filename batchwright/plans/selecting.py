@@ -9,7 +9,7 @@ from batchwright.constants import CASE
 from batchwright.operators import exports as export_ops
 from batchwright.operators import selection as ops
 from batchwright.operators.tags import live_rows, tag_profile
-from batchwright.plans.batching import MARKET_BATCH_STATE_SQL, plan
+from batchwright.plans.batching import plan
 from batchwright.sources.tables import CrmTables
 
 
@@ -74,20 +74,6 @@ def profile_join(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "case_id", "entity_id", "country", "region", "batch")
 
 
-_CASE_PIVOT_SQL = """
-SELECT l.model_id, max(t.name) FILTER (WHERE t.tag_category_id = 1) AS country,
-       max(t.name) FILTER (WHERE t.tag_category_id = 3) AS region,
-       max(t.name) FILTER (WHERE t.tag_category_id = 2) AS batch
-FROM model_tags l JOIN tags t ON l.tag_id = t.id AND t.deleted_at IS NULL
-WHERE l.deleted_at IS NULL AND l.model_type = 'Case' GROUP BY l.model_id
-"""
-
-PROFILED_LIVE_CASES_SQL = f"""
-SELECT c.id, c.case_id, c.entity_id, p.country, p.region, p.batch
-FROM cases c JOIN ({_CASE_PIVOT_SQL}) p ON p.model_id = c.id WHERE c.deleted_at IS NULL
-"""
-
-
 def approval_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approved live cases with every matching approval sheet row."""
     t = CrmTables(spark, tables_dir)
@@ -123,20 +109,6 @@ def manager_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "country", "manager_name", "manager_email", "manager_phone")
 
 
-CASE_MANAGERS_SQL = f"""
-SELECT c.id, p.country,
-  CASE WHEN p.country IN ('Japan', 'Peru', 'Philippines', 'UAE') THEN m.manager_name END
-    AS manager_name,
-  CASE WHEN p.country IN ('Japan', 'Peru', 'Philippines', 'UAE') THEN m.manager_email END
-    AS manager_email,
-  CASE WHEN p.country IN ('Japan', 'Peru', 'Philippines', 'UAE') THEN m.manager_phone END
-    AS manager_phone
-FROM cases c JOIN ({_CASE_PIVOT_SQL}) p ON p.model_id = c.id
-LEFT JOIN account_managers m ON m.market = p.country
-WHERE c.deleted_at IS NULL
-"""
-
-
 def in_list_filter(spark: SparkSession, tables_dir: str,
                    sheet_file: str = "approved_cases_0001.xlsx") -> DataFrame:
     """Cases, deleted or not, whose key is listed in one approval workbook."""
@@ -166,11 +138,3 @@ SELECT id, 'Ready for Engagement' AS case_investigation_status, 'Client' AS reci
   CAST(NULL AS VARCHAR) AS years_approved, CAST(NULL AS BIGINT) AS quantity
 FROM ({APPROVED_LIVE_CASES_SQL})
 """
-
-
-MARKET_PLANNED_CASES_SQL = f"""
-SELECT c.id, s.market, s.batch_no, s.batch_no + 1 AS next_batch_no
-FROM cases c JOIN ({_CASE_PIVOT_SQL}) p ON p.model_id = c.id
-JOIN ({MARKET_BATCH_STATE_SQL}) s ON s.market = p.country
-WHERE c.deleted_at IS NULL
-"""

@@ -1,26 +1,27 @@
 """Maintaining the current tag link table while link changes stream in.
 
-Link versions arrive as files (late and repeated rows included). A streaming
-aggregation keyed by link id keeps the winning version in Spark's state store
-(checkpointed, so a restarted query resumes without losing or repeating
-changes). Each micro-batch emits the ids whose current version changed; they
-are written as that batch's slice of a change table, overwriting the slice if
-the batch is replayed after a failure. The current table is the newest
-version per id across the slices.
+The table is kept in buckets of link ids. Each micro-batch is merged into the
+buckets it touches, and those are written anew as the batch's version; the current
+table is the newest version of every bucket. Nothing but the file log is kept in
+streaming state. A batch replayed after a failure merges into the versions before
+its own and overwrites what it wrote, so changes are neither lost nor repeated.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchwright.operators.upsert import LINK_COLUMNS, latest_link_versions, version_rank
+from batchwright.operators.upsert import LINK_COLUMNS, merge_link_versions
 from batchwright.sources.tables import SCHEMAS
 
 CHANGES = "changes"
+BUCKETS = 64
+Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
 def read_link_stream(spark: SparkSession, source_dir: str,
@@ -31,12 +32,37 @@ def read_link_stream(spark: SparkSession, source_dir: str,
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
 
 
-def write_batch_slice(target_dir: str):
-    """foreachBatch sink writing each micro-batch to its own slice of the
-    target; replaying a batch overwrites the same slice (idempotent)."""
+def _newest(spark: SparkSession, target_dir: str, before: int | None = None,
+            buckets: DataFrame | None = None) -> DataFrame | None:
+    """Links of the newest version of each bucket; None before anything is written."""
+    schema = SCHEMAS["model_tags"].simpleString()[len("struct<"):-1].replace(":", " ")
+    try:
+        rows = (spark.read.schema(f"{schema}, version bigint, bucket int")
+                .parquet(f"{target_dir}/{CHANGES}"))
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return None
+        raise
+    if before is not None:
+        rows = rows.where(F.col("version") < before)
+    if buckets is not None:
+        rows = rows.join(F.broadcast(buckets), "bucket", "left_semi")
+    # One row per bucket, so BUCKETS rows at most.
+    newest = rows.groupBy("bucket").agg(F.max("version").alias("version"))
+    return rows.join(F.broadcast(newest), ["bucket", "version"]).select(*LINK_COLUMNS)
+
+
+def merge_into(target_dir: str, merge: Merge = merge_link_versions
+               ) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink that merges each micro-batch into the buckets it touches."""
+    bucket = F.pmod(F.hash("id"), F.lit(BUCKETS)).alias("bucket")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(
-            os.path.join(target_dir, CHANGES, f"slice={batch_id:012d}"))
+        spark = batch.sparkSession
+        current = _newest(spark, target_dir, batch_id, batch.select(bucket).distinct())
+        (merge(current, batch).select(*LINK_COLUMNS, bucket).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{target_dir}/{CHANGES}/version={batch_id}"))
     return sink
 
 
@@ -46,13 +72,8 @@ def start_link_upsert(spark: SparkSession, source_dir: str, target_dir: str,
     """Start the streaming upsert of link versions from ``source_dir`` into
     ``target_dir``. With ``available_now`` the query processes what has arrived
     and stops."""
-    versions = read_link_stream(spark, source_dir, files_per_trigger)
-    current = versions.groupBy("id").agg(F.max(version_rank()).alias("v"))
-    flat = current.select("id", F.col("v._y").alias("model_type"), F.col("v._m").alias("model_id"),
-                          F.col("v._t").alias("tag_id"), F.col("v._c").alias("created_at"),
-                          F.col("v._u").alias("updated_at"), F.col("v._del").alias("deleted_at"))
-    writer = (flat.writeStream.outputMode("update")
-              .foreachBatch(write_batch_slice(target_dir))
+    writer = (read_link_stream(spark, source_dir, files_per_trigger).writeStream
+              .foreachBatch(merge_into(target_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -60,6 +81,5 @@ def start_link_upsert(spark: SparkSession, source_dir: str, target_dir: str,
 
 def current_links(spark: SparkSession, target_dir: str) -> DataFrame:
     """The maintained link table: one row per id, its current version."""
-    changes = (spark.read.schema(SCHEMAS["model_tags"])
-               .parquet(os.path.join(target_dir, CHANGES)))
-    return latest_link_versions(changes.select(*LINK_COLUMNS))
+    links = _newest(spark, target_dir)
+    return spark.createDataFrame([], SCHEMAS["model_tags"]) if links is None else links

@@ -1,144 +1,47 @@
 """Entity tag profiles kept current while tag links stream in.
 
-Two operators, both writing each micro-batch's changed profiles as that
-batch's slice of the profile table and keeping their state in the checkpointed
-state store, so a restarted query neither loses nor double counts links:
-
-* ``start_profile_stream`` (default) is a streaming aggregation in the JVM:
-  live links to live tags are grouped by record with partial aggregates (tag
-  names as dictionary ranks, the decision list as a set of (tag, link) entries,
-  so a link that arrives again counts once). It holds for feeds where rows that
-  share a link id are copies, which is what the CRM extracts promise.
-* ``start_versioned_profile_stream`` keeps, per record, its links by link id
-  with ``applyInPandasWithState``; a version arriving later replaces the earlier
-  one, so a link that arrives deleted retracts what it replaced. It is the
-  choice for feeds whose link versions change; its state for one record is
-  bounded by that record's links, which must not move between records.
+The stream keeps the link table itself, one row per link id, where the version that
+arrives later replaces the earlier one. Profiles are computed from that table and
+the tag dictionary of the moment: a link that arrives deleted or moves to another
+record takes effect, and so does a tag that is added or renamed between runs.
 """
 
 from __future__ import annotations
 
-import json
-import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from batchwright.constants import (CATEGORY_BATCH, CATEGORY_COUNTRY, CATEGORY_DECISION,
-                                   CATEGORY_REGION, ENTITY, ON_HOLD_TAG, UNQ_REASON_TAGS)
-from batchwright.operators.tags import (aggregate_ranked_profiles, is_ranked, live_tag_dictionary,
-                                        model_type_filter, name_ranked_profiles,
-                                        profile_from_links)
-from batchwright.session import ship_package
-from batchwright.streaming.links import CHANGES, read_link_stream, write_batch_slice
-
-PROFILE_FIELDS = ("country", "region", "batch", "unq_reason", "investigation_on_hold",
-                  "decisions")
-_OUT_SCHEMA = T.StructType(
-    [T.StructField("model_id", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in PROFILE_FIELDS]
-    + [T.StructField("present", T.BooleanType())])
-_STATE_SCHEMA = T.StructType([T.StructField("links", T.StringType())])
-
-
-def profile_of(links: dict[str, list]) -> dict[str, str | None]:
-    """Profile of one record from ``{link_id: [tag_id, name, category, live]}``."""
-    live = [(int(k), v[0], v[1], v[2]) for k, v in links.items() if v[3] and v[1] is not None]
-
-    def greatest(names):
-        names = [n for n in names if n is not None]
-        return max(names) if names else None
 
-    decisions = sorted((tag_id, link_id, name) for link_id, tag_id, name, cat in live
-                       if cat == CATEGORY_DECISION)
-    return {
-        "country": greatest(n for _, _, n, c in live if c == CATEGORY_COUNTRY),
-        "region": greatest(n for _, _, n, c in live if c == CATEGORY_REGION),
-        "batch": greatest(n for _, _, n, c in live if c == CATEGORY_BATCH),
-        "unq_reason": greatest(n for _, _, n, _ in live if n in UNQ_REASON_TAGS),
-        "investigation_on_hold": ON_HOLD_TAG if any(n == ON_HOLD_TAG for _, _, n, _ in live)
-        else None,
-        "decisions": ", ".join(d[2] for d in decisions) if decisions else None,
-    }
+from batchwright.constants import ENTITY
+from batchwright.operators.tags import tag_profile
+from batchwright.operators.upsert import LINK_COLUMNS
+from batchwright.streaming.links import current_links, merge_into, read_link_stream
 
 
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    links: dict[str, list] = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        arrival = pdf.sort_values(["_file_time", "_file", "_row"])
-        for row in arrival.itertuples(index=False):
-            cat = None if pd.isna(row.tag_category_id) else int(row.tag_category_id)
-            name = None if pd.isna(row.name) else row.name
-            live = bool(pd.isna(row.deleted_at))
-            links[str(int(row.id))] = [int(row.tag_id), name, cat, live]
-    state.update((json.dumps(links),))
-    profile = profile_of(links)
-    present = any(v[3] and v[1] is not None for v in links.values())
-    yield pd.DataFrame([{"model_id": int(key[0]), **profile, "present": present}])
+def _later_arrival(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The newest arrival of every link id, by file time, file and row."""
+    order = F.struct("_file_time", "_file", "_row")
+    arrived = (batch.groupBy("id").agg(F.max_by(F.struct(*LINK_COLUMNS), order).alias("link"))
+               .select("link.*"))
+    if current is None:
+        return arrived
+    return current.join(arrived, "id", "left_anti").select(*LINK_COLUMNS).unionByName(arrived)
 
 
-def start_profile_stream(spark: SparkSession, source_dir: str, tags: DataFrame,
-                         target_dir: str, checkpoint_dir: str, available_now: bool = True,
+def start_profile_stream(spark: SparkSession, source_dir: str, target_dir: str,
+                         checkpoint_dir: str, available_now: bool = True,
                          files_per_trigger: int = 1) -> StreamingQuery:
-    """Start maintaining entity profiles from link files arriving in
-    ``source_dir`` as a JVM streaming aggregation; ``tags`` is the static tag
-    dictionary."""
-    dictionary = live_tag_dictionary(tags)
-    links = (model_type_filter(read_link_stream(spark, source_dir, files_per_trigger), ENTITY)
-             .where(F.col("deleted_at").isNull())
-             .select("id", "model_id", "tag_id")
-             .join(dictionary, "tag_id"))
-    if is_ranked(dictionary):
-        coded = aggregate_ranked_profiles(links, PROFILE_FIELDS)
-        slice_sink = write_batch_slice(target_dir)
-
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            named = name_ranked_profiles(batch, dictionary, PROFILE_FIELDS)
-            slice_sink(named.withColumn("present", F.lit(True)), batch_id)
-    else:
-        coded = profile_from_links(links, PROFILE_FIELDS)
-
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            write_batch_slice(target_dir)(batch.withColumn("present", F.lit(True)), batch_id)
-    writer = (coded.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def start_versioned_profile_stream(spark: SparkSession, source_dir: str, tags: DataFrame,
-                                   target_dir: str, checkpoint_dir: str,
-                                   available_now: bool = True,
-                                   files_per_trigger: int = 1) -> StreamingQuery:
-    """Start maintaining entity profiles from link files arriving in
-    ``source_dir``, a later-arriving version of a link replacing the earlier."""
-    ship_package(spark)
-    dictionary = live_tag_dictionary(tags)
-    links = (model_type_filter(read_link_stream(spark, source_dir, files_per_trigger), ENTITY)
-             .select("id", "model_id", "tag_id", "deleted_at",
-                     F.col("_metadata.file_modification_time").alias("_file_time"),
-                     F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.row_index").alias("_row"))
-             .join(dictionary, "tag_id", "left"))
-    profiles = links.groupBy("model_id").applyInPandasWithState(
-        _update, _OUT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    writer = (profiles.writeStream.outputMode("update")
-              .foreachBatch(write_batch_slice(target_dir))
+    """Start keeping the links that profiles need from files arriving in
+    ``source_dir``."""
+    links = read_link_stream(spark, source_dir, files_per_trigger).select(
+        *LINK_COLUMNS, F.col("_metadata.file_modification_time").alias("_file_time"),
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    writer = (links.writeStream.foreachBatch(merge_into(target_dir, _later_arrival))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_profiles(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Profiles as of the last processed micro-batch: the newest slice per record,
-    records without live links left out."""
-    changes = spark.read.parquet(os.path.join(target_dir, CHANGES))
-    latest = changes.groupBy("model_id").agg(
-        F.max_by(F.struct(*PROFILE_FIELDS, "present"), "slice").alias("p"))
-    return (latest.where(F.col("p.present"))
-            .select("model_id", *[F.col(f"p.{c}").alias(c) for c in PROFILE_FIELDS]))
+def current_profiles(spark: SparkSession, target_dir: str, tags: DataFrame) -> DataFrame:
+    """Profiles of all entities as of the last processed micro-batch."""
+    return tag_profile(current_links(spark, target_dir), tags, ENTITY)

@@ -8,8 +8,7 @@ from batchwright.operators.tags import profile_from_links, tag_link_join
 from batchwright.operators.upsert import latest_link_versions
 from batchwright.sources.tables import SCHEMAS
 from batchwright.streaming.links import current_links, start_link_upsert
-from batchwright.streaming.profiles import (current_profiles, start_profile_stream,
-                                            start_versioned_profile_stream)
+from batchwright.streaming.profiles import current_profiles, start_profile_stream
 
 T = dt.datetime
 
@@ -62,8 +61,8 @@ def test_versioned_profile_stream_follows_latest_arrival(spark, tmp_path):
     source, target, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
     for i, rows in enumerate(FILES):
         _arrive(spark, rows, source, i)
-    start_versioned_profile_stream(spark, source, tags, target, ckpt).awaitTermination()
-    got = {r["model_id"]: r.asDict() for r in current_profiles(spark, target).collect()}
+    start_profile_stream(spark, source, target, ckpt).awaitTermination()
+    got = {r["model_id"]: r.asDict() for r in current_profiles(spark, target, tags).collect()}
     # link 2 (Batch 3) was deleted, then arrived live again; link 4 was replaced by 301
     assert got[10]["country"] == "Japan" and got[10]["batch"] == "Batch 3"
     assert got[12]["decisions"] == "Reviewed"
@@ -133,12 +132,27 @@ def test_profile_stream_of_copies_matches_batch_profile_after_restart(spark, tmp
     ]
     source, target, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
     _arrive(spark, links[0], source, 0)
-    start_profile_stream(spark, source, tags, target, ckpt).awaitTermination()
+    start_profile_stream(spark, source, target, ckpt).awaitTermination()
     _arrive(spark, links[1], source, 1)
     _arrive(spark, links[2], source, 2)
-    start_profile_stream(spark, source, tags, target, ckpt).awaitTermination()
-    got = {r["model_id"]: r.asDict() for r in current_profiles(spark, target).collect()}
+    start_profile_stream(spark, source, target, ckpt).awaitTermination()
+    got = {r["model_id"]: r.asDict() for r in current_profiles(spark, target, tags).collect()}
     every = spark.createDataFrame([r for f in links for r in f], SCHEMAS["model_tags"])
     want = {r["model_id"]: r.asDict() for r in tag_profile(every, tags, "Entity").collect()}
     assert got == want
     assert got[10]["decisions"] == "Approved, Reviewed, Reviewed"
+
+
+def test_profile_stream_follows_new_tags_deletions_and_moves_after_restart(spark, tmp_path):
+    names = [(100, "Japan", 1, None, None, None), (101, "Peru", 1, None, None, None)]
+    source, target, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    _arrive(spark, [(1, "Entity", 10, 101, None, None, None), (2, "Entity", 11, 101, None, None, None),
+                    (3, "Entity", 12, 100, None, None, None)], source, 0)
+    start_profile_stream(spark, source, target, ckpt).awaitTermination()
+    # a tag that sorts before the others is added while the stream is down
+    tags = spark.createDataFrame([*names, (99, "Chile", 1, None, None, None)], SCHEMAS["tags"])
+    _arrive(spark, [(2, "Entity", 11, 101, None, None, T(2023, 1, 1)),
+                    (3, "Entity", 13, 100, None, None, None)], source, 1)
+    start_profile_stream(spark, source, target, ckpt).awaitTermination()
+    got = {r["model_id"]: r["country"] for r in current_profiles(spark, target, tags).collect()}
+    assert got == {10: "Peru", 13: "Japan"}
