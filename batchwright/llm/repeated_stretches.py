@@ -6,8 +6,9 @@ that covers it also starts anywhere else, in the same document or another.
 Equal stretches share an anchor, the group of ``GRAM`` bytes with the smallest hash
 in them. A first round counts anchors in Spark. The neighbourhood of every repeated
 anchor is then sent to the task that its hash names, so all stretches that could be
-equal meet in one place, where rolling hashes tell which are. A neighbourhood that a
-task has seen before is known to be repeated and is not sent again.
+equal meet in one place. There a run-length Burrows-Wheeler index of the neighbourhoods
+yields the long matches. A neighbourhood that a task has seen before is known to be
+repeated and is not sent again.
 
 NULL, empty and short texts stay whole. Rows that share id and text count as
 separate occurrences.
@@ -19,10 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwright.llm.hashing import Rolling, anchors, small_batches, text_bytes
+from batchwright.llm.run_length_index import repeated_spans
 from batchwright.llm.substring_duplicates import Found, repeated_positions
 from batchwright.llm.text import whole_text
 from batchwright.session import ship_package
@@ -78,47 +81,51 @@ def _neighbourhoods(size: int):
     return task
 
 
+def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int = 250_000) -> Iterator[pa.Table]:
+    """Rows sorted by anchor, in tables of about ``size`` bytes that never part the
+    rows of an anchor."""
+    held, room, limit = [], 0, size
+    for batch in batches:
+        held.append(batch)
+        room += batch.nbytes
+        if room < limit:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        anchor = table["anchor"].to_numpy()
+        starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+        filled = np.cumsum(pc.binary_length(table["bytes"]).fill_null(0).to_numpy(), dtype=np.int64)
+        at = 0
+        while at < starts[-1]:
+            full = np.searchsorted(filled, (filled[at - 1] if at else 0) + size)
+            end = starts[min(max(np.searchsorted(starts, full, side="right") - 1,
+                                 np.searchsorted(starts, at) + 1), len(starts) - 1)]
+            yield table.slice(at, end - at)
+            at = end
+        held = table.slice(at).to_batches()
+        room = sum(b.nbytes for b in held)
+        limit = max(size, 2 * room)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def _meet(size: int):
-    """Which stretches of a task's neighbourhoods occur twice, as ``key, start, end``
-    of the bytes that each unbroken run of them covers."""
+    """Which bytes of the neighbourhoods lie in stretches that occur twice, as ``key,
+    start, end``."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, where = [], []
-        for batch in batches:
-            key, start, n, known = (batch[c].to_numpy(zero_copy_only=False) for c in ("key", "start", "stretches", "known"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key[known]), pa.array(start[known]), pa.array((start + n + size - 1)[known])],
-                ["key", "start", "end"])
-            sent = batch["bytes"].is_valid().to_numpy(zero_copy_only=False)
-            if not sent.any():
-                continue
-            segments = batch["bytes"].filter(pa.array(sent))
-            data = np.frombuffer(b"".join(segments.to_pylist()), dtype=np.uint8)
-            items = Rolling(data.astype(np.uint64) + np.uint64(1))
-            key, start, n = key[sent], start[sent], n[sent].astype(np.int64)
-            begin = np.cumsum(n + size - 1) - (n + size - 1)
-            inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            at = inside + np.repeat(begin, n)
-            hashes.append(items.of(at, at + size))
-            where.append((key, start, n))
-        if not hashes:
-            return
-        found = np.concatenate(hashes)
-        order = np.argsort(found)
-        same = found[order[1:]] == found[order[:-1]]
-        repeated = np.zeros(len(found), dtype=bool)
-        repeated[order[1:][same]] = True
-        repeated[order[:-1][same]] = True
-        key, start, n = map(np.concatenate, zip(*where))
-        segment = np.repeat(np.arange(len(n)), n)
-        position = start[segment] + np.arange(len(found)) - np.repeat(np.cumsum(n) - n, n)
-        hit = np.flatnonzero(repeated)
-        new = np.ones(len(hit), dtype=bool)
-        new[1:] = (np.diff(hit) != 1) | (np.diff(segment[hit]) != 0)
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(hit)) - 1 if len(hit) else first
-        out = pa.table({"key": key[segment[hit[first]]], "start": position[hit[first]],
-                        "end": position[hit[last]] + size})
-        yield from out.to_batches(max_chunksize=100_000)
+        for block in _whole_anchors(batches):
+            key, start, n, known = (block[c].to_numpy() for c in ("key", "start", "stretches", "known"))
+            spans = [(key[known], start[known], (start + n + size - 1)[known])]
+            sent = block["bytes"].is_valid()
+            if pc.any(sent).as_py():
+                data = np.frombuffer(b"".join(block["bytes"].filter(sent).to_pylist()), dtype=np.uint8)
+                key, start, length = (x[sent.to_numpy()] for x in (key, start, n.astype(np.int64) + size - 1))
+                first = np.cumsum(length) - length
+                low, high = repeated_spans(data, first, size)
+                segment = np.searchsorted(first, low, side="right") - 1
+                shift = start[segment] - first[segment]
+                spans.append((key[segment], low + shift, high + shift))
+            yield from pa.table(dict(zip(("key", "start", "end"), map(np.concatenate, zip(*spans))))).to_batches(
+                max_chunksize=100_000)
     return task
 
 
@@ -151,7 +158,7 @@ def without_repeated_stretches(docs: DataFrame, size: int = 400) -> DataFrame:
                        whole_text(F.col("text")).alias("text"))
     marked = docs.join(repeated_positions(docs, _find_anchors(size), "anchors"), "key", "left")
     spans = (marked.mapInArrow(_neighbourhoods(size), _SEGMENT).repartition("anchor")
-             .mapInArrow(_meet(size), "key bigint, start bigint, end bigint").distinct()
+             .sortWithinPartitions("anchor").mapInArrow(_meet(size), "key bigint, start bigint, end bigint").distinct()
              .groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return docs.join(spans, "key", "left").mapInArrow(
         _cut, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
