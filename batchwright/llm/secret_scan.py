@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwright.llm.personal_data import matches
-from batchwright.llm.text import sampled, whole_text, words
+from batchwright.llm.text import sampled, saved, whole_text, words
 
 TRAINING_ROWS = 50_000
 _NAMES = r"pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credential"
@@ -79,25 +79,24 @@ def _vectors(found: DataFrame) -> DataFrame:
 
 
 def fit_forest(labelled: DataFrame) -> RandomForestClassificationModel:
-    """Train on candidates with features and a ``label`` of 0 or 1."""
-    rows = _vectors(labelled.limit(TRAINING_ROWS))
+    """Train on candidates with features and a ``label`` of 0 or 1. Of more than
+    ``TRAINING_ROWS``, those with the smallest hash are taken, so reruns agree."""
+    rows = _vectors(labelled.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(TRAINING_ROWS))
     return RandomForestClassifier(numTrees=20, maxDepth=6, seed=11).fit(rows)
 
 
 def scan(docs: DataFrame, findings: DataFrame, least: float = 0.5) -> DataFrame:
     """Every candidate with the forest's ``score`` and whether it is taken for a
     ``secret``. Without labelled findings all candidates are kept, with no score."""
-    found = with_features(candidates(docs), common_words(docs))
+    found = with_features(saved(candidates(docs), "secret-candidates"), common_words(docs))
     known = findings.select(F.col("doc_id").alias("_id"), F.col("start").alias("_start"),
                             F.col("label").cast("double").alias("label"))
-    labelled = (found.join(known, found["doc_id"].eqNullSafe(F.col("_id")) & (F.col("start") == F.col("_start")))
-                .coalesce(8).persist())
+    labelled = saved(found.join(known, found["doc_id"].eqNullSafe(F.col("_id")) & (F.col("start") == F.col("_start")))
+                     .select("doc_id", "start", "label", *FEATURES), "labelled-secrets")
     out = ["doc_id", "kind", "start", "end", F.sha2("value", 256).alias("value_sha256")]
     if labelled.isEmpty():
-        labelled.unpersist()
         return found.select(*out, F.lit(None).cast("double").alias("score"), F.lit(True).alias("secret"))
     model = fit_forest(labelled)
-    labelled.unpersist()
     score = vector_to_array("probability")
     score = F.when(F.size(score) > 1, F.get(score, F.lit(1))).otherwise(F.lit(0.0))
     return (model.transform(_vectors(found)).withColumn("score", score)
