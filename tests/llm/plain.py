@@ -1,6 +1,7 @@
 """Plain one-machine versions of the corpus operators, for comparison on small data."""
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -57,3 +58,36 @@ def repeated_cover(sequences, size):
                 covered[i:i + size] = [True] * size
         out.append(covered)
     return out
+
+
+def next_byte_log10(training, depth, context, byte):
+    """Log10 chance of ``byte`` after ``context`` (latest byte first) by context-tree
+    weighting over ``training``, a count of (context, next byte)."""
+    log_kt = lambda a, b: (math.lgamma(a + .5) + math.lgamma(b + .5) - math.lgamma(a + b + 1) - math.log(math.pi))
+    total = 0.0
+    for place in range(8):
+        def counts(short):
+            found = [0, 0]
+            for (c, x), n in training.items():
+                if c[:len(short)] == short and (x | 256) >> (8 - place) == (byte | 256) >> (8 - place):
+                    found[x >> (7 - place) & 1] += n
+            return found
+
+        def weight(short):
+            own = log_kt(*counts(short))
+            if len(short) == depth:
+                return own
+            longer = sum(weight(s) for s in {c[:len(short) + 1] for c, _ in training if c[:len(short)] == short})
+            return math.log((math.exp(own) + math.exp(longer)) / 2)
+
+        mixed, left, last = 0.0, 1.0, 0.5
+        for d in range(depth + 1):
+            zeros, ones = counts(context[:d])
+            if zeros + ones == 0:
+                break
+            last = (ones + .5) / (zeros + ones + 1)
+            share = 1 if d == depth else math.exp(log_kt(zeros, ones) - weight(context[:d])) / 2
+            mixed, left = mixed + left * share * last, left * (1 - share)
+        one = mixed + left * last
+        total += math.log10(one if byte >> (7 - place) & 1 else 1 - one)
+    return total
