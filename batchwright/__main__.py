@@ -10,9 +10,15 @@ Commands
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
+from pyspark.sql import SparkSession
+
 from batchwright.operators.exports import ExportSettings
+from batchwright.session import run_dir
+from batchwright.sources.tables import CrmTables
+from batchwright.sources.workbooks import read_approval_workbooks
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -22,6 +28,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = sub.add_parser("run", help="write the workbooks of the next batch")
     run.add_argument("--tables", required=True, help="folder of <table>.parquet snapshots")
+    run.add_argument("--landed", help="folder of landed tables, used for the CRM tables")
+    run.add_argument("--approvals", help="folder of approval workbooks, used for the approvals")
     run.add_argument("--out", required=True, help="folder for the workbooks and manifest")
     run.add_argument("--held", nargs="*", default=[], help="markets kept on their batch")
     run.add_argument("--prefix", default=ExportSettings.file_prefix)
@@ -38,18 +46,29 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--driver", help="JDBC driver class")
     land.add_argument("--user")
     land.add_argument("--password")
-    land.add_argument("--partitions", type=int, default=8)
+    land.add_argument("--partitions", type=int, help="parallel reads per table (default: by its size)")
 
     validate = sub.add_parser("validate", help="classify the approval rows")
     validate.add_argument("--tables", required=True)
     return p
 
 
+def run_inputs(spark: SparkSession, tables: str, landed: str | None = None,
+               approvals: str | None = None) -> CrmTables:
+    """Tables of a run. With ``landed`` and ``approvals``, only the account managers
+    come from the snapshot folder. Workbooks are decoded once, whatever reads them."""
+    found = CrmTables.from_landed(spark, landed, tables) if landed else CrmTables(spark, tables)
+    if approvals:
+        rows = os.path.join(run_dir(spark, "approvals"), "rows")
+        read_approval_workbooks(spark, approvals).write.parquet(rows)
+        found.frames["approvals"] = spark.read.parquet(rows)
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     import datetime as dt
 
     from batchwright.session import build_session
-    from batchwright.sources.tables import CrmTables
 
     args = _parser().parse_args(argv)
     spark = build_session()
@@ -58,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
         settings = ExportSettings(product=args.product, term=args.term,
                                   effective_date=dt.date.fromisoformat(args.effective_date),
                                   file_prefix=args.prefix)
-        run_outreach(CrmTables(spark, args.tables), args.out, held=args.held,
+        run_outreach(run_inputs(spark, args.tables, args.landed, args.approvals), args.out, held=args.held,
                      settings=settings).orderBy("market", "kind").show(truncate=False)
     elif args.command == "preview":
         from batchwright.plans.exporting import next_batch_preview

@@ -10,6 +10,7 @@ every later job consistent.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Mapping, Sequence
 
@@ -38,21 +39,25 @@ def _check_schema(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(by_lower[f.name.lower()]).alias(f.name) for f in declared.fields])
 
 
+#: Rows of one range read, and rows fetched per round trip (drivers default to as few as 10).
+RANGE_ROWS = 1_000_000
+FETCH_ROWS = "10000"
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str,
                     properties: Mapping[str, str] | None = None,
-                    partitions: int = 8, key: str = "id") -> DataFrame:
-    """Read ``table`` in ``partitions`` parallel ranges of ``key`` (a quoted,
-    case-sensitive column name). Rows with a NULL key land in the first range,
-    so nothing is lost."""
-    props = dict(properties or {})
-    if partitions <= 1:
-        return spark.read.format("jdbc").options(url=url, dbtable=table, **props).load()
-    bounds = (spark.read.format("jdbc").options(url=url, **props)
-              .option("query", f'SELECT MIN("{key}") AS lo, MAX("{key}") AS hi FROM {table}')
-              .load().collect()[0])
-    lo, hi = bounds[0], bounds[1]
+                    partitions: int | None = None, key: str = "id") -> DataFrame:
+    """Read ``table`` in parallel ranges of ``key`` (a quoted, case-sensitive column
+    name): ``partitions`` of them, or by default one per ``RANGE_ROWS`` rows. Rows
+    with a NULL key land in the first range, so nothing is lost."""
+    props = {"fetchsize": FETCH_ROWS} | dict(properties or {})
+    lo, hi, rows = (spark.read.format("jdbc").options(url=url, **props)
+                    .option("query", f'SELECT MIN("{key}") AS lo, MAX("{key}") AS hi, '
+                                     f'CAST(COUNT(*) AS BIGINT) AS n FROM {table}')
+                    .load().first())
+    partitions = partitions or math.ceil(rows / RANGE_ROWS)
     reader = spark.read.format("jdbc").options(url=url, dbtable=table, **props)
-    if lo is not None and hi is not None and hi > lo:
+    if partitions > 1 and lo is not None and hi > lo:
         reader = reader.options(partitionColumn=key, lowerBound=str(lo),
                                 upperBound=str(hi + 1), numPartitions=str(partitions))
     return reader.load()
@@ -66,7 +71,7 @@ LANDED_PARTITIONING = {"model_tags": ("model_type",)}
 def land_tables(spark: SparkSession, url: str, landed_dir: str,
                 tables: Sequence[str] = CRM_TABLES,
                 properties: Mapping[str, str] | None = None,
-                partitions: int = 8) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Land ``tables`` into ``landed_dir/<table>`` and report what was landed:
     ``table_name, n_rows, n_live, n_distinct_ids`` from the landed copies."""
     reports = []

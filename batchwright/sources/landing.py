@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,19 +31,22 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Name of the newest committed version of the table, or None."""
+def committed_versions(spark: SparkSession, table_dir: str, prefix: str = "v-") -> Iterator[str]:
+    """Names of the folders in ``table_dir`` that start with ``prefix`` and carry the
+    commit marker, greatest name first."""
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):
-        return None
-    versions = sorted((s.getPath().getName() for s in fs.listStatus(p)
-                       if s.isDirectory() and s.getPath().getName().startswith("v-")),
-                      reverse=True)
+        return
+    names = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()), reverse=True)
     jvm = spark.sparkContext._jvm
-    for name in versions:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}/{_MARKER}")):
-            return name
-    return None
+    for name in names:
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}/{_MARKER}")):
+            yield name
+
+
+def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Name of the newest committed version of the table, or None."""
+    return next(committed_versions(spark, table_dir), None)
 
 
 def write_version(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> str:

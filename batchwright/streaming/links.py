@@ -1,28 +1,22 @@
 """Maintaining the current tag link table while link changes stream in.
 
-The table is kept in buckets of link ids. Each micro-batch is merged into the
-buckets it touches, and those are written anew as the batch's version; the current
-table is the newest version of every bucket. Nothing but the file log is kept in
-streaming state. A batch replayed after a failure merges into the versions before
-its own and overwrites what it wrote, so changes are neither lost nor repeated.
+Each micro-batch is merged into the bucketed link table (see ``sources.link_table``)
+as the version of its number. Nothing but the file log is kept in streaming state. A
+batch replayed after a failure merges into the versions before its own and overwrites
+what it wrote, so changes are neither lost nor repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchwright.operators.upsert import LINK_COLUMNS, merge_link_versions
+from batchwright.operators.upsert import merge_link_versions
+from batchwright.sources.link_table import Merge, merge_version
 from batchwright.sources.tables import SCHEMAS
 
-CHANGES = "changes"
-BUCKETS = 64
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
-
 
 def read_link_stream(spark: SparkSession, source_dir: str,
                      files_per_trigger: int = 1) -> DataFrame:
@@ -32,37 +26,11 @@ def read_link_stream(spark: SparkSession, source_dir: str,
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
 
 
-def _newest(spark: SparkSession, target_dir: str, before: int | None = None,
-            buckets: DataFrame | None = None) -> DataFrame | None:
-    """Links of the newest version of each bucket; None before anything is written."""
-    schema = SCHEMAS["model_tags"].simpleString()[len("struct<"):-1].replace(":", " ")
-    try:
-        rows = (spark.read.schema(f"{schema}, version bigint, bucket int")
-                .parquet(f"{target_dir}/{CHANGES}"))
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error):
-            return None
-        raise
-    if before is not None:
-        rows = rows.where(F.col("version") < before)
-    if buckets is not None:
-        rows = rows.join(F.broadcast(buckets), "bucket", "left_semi")
-    # One row per bucket, so BUCKETS rows at most.
-    newest = rows.groupBy("bucket").agg(F.max("version").alias("version"))
-    return rows.join(F.broadcast(newest), ["bucket", "version"]).select(*LINK_COLUMNS)
-
-
 def merge_into(target_dir: str, merge: Merge = merge_link_versions
                ) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink that merges each micro-batch into the buckets it touches."""
-    bucket = F.pmod(F.hash("id"), F.lit(BUCKETS)).alias("bucket")
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = _newest(spark, target_dir, batch_id, batch.select(bucket).distinct())
-        (merge(current, batch).select(*LINK_COLUMNS, bucket).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{target_dir}/{CHANGES}/version={batch_id}"))
+        merge_version(batch, target_dir, batch_id, merge)
     return sink
 
 
@@ -77,9 +45,3 @@ def start_link_upsert(spark: SparkSession, source_dir: str, target_dir: str,
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-def current_links(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The maintained link table: one row per id, its current version."""
-    links = _newest(spark, target_dir)
-    return spark.createDataFrame([], SCHEMAS["model_tags"]) if links is None else links

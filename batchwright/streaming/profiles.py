@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from batchwright.constants import ENTITY
 from batchwright.operators.tags import tag_profile
 from batchwright.operators.upsert import LINK_COLUMNS
-from batchwright.streaming.links import current_links, merge_into, read_link_stream
+from batchwright.sources.link_table import current_links
+from batchwright.streaming.links import merge_into, read_link_stream
 
 
 def _later_arrival(current: DataFrame | None, batch: DataFrame) -> DataFrame:

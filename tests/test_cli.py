@@ -4,6 +4,14 @@ import os
 import subprocess
 import sys
 
+from batchwright.__main__ import run_inputs
+from batchwright.constants import APPROVAL_HEADERS
+from batchwright.plans.publishing import run_outreach
+from batchwright.sources.landing import write_version
+from batchwright.sources.tables import CRM_TABLES, CrmTables, read_table
+from batchwright.sources.workbooks import encode_workbook, write_file_atomically
+from golden import APPROVALS, write_golden_tables
+
 
 def test_preview_command(data_root):
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -14,3 +22,16 @@ def test_preview_command(data_root):
     assert out.returncode == 0, out.stderr[-2000:]
     for market in ("Japan", "Peru", "Philippines", "UAE"):
         assert market in out.stdout
+
+
+def test_run_from_landed_tables_and_workbooks(spark, tmp_path):
+    tables = write_golden_tables(spark, str(tmp_path / "tables"))
+    for name in CRM_TABLES:
+        write_version(read_table(spark, tables, name), str(tmp_path / "landed" / name))
+    (tmp_path / "approvals").mkdir()
+    # made-up approvals: the keys, years and quantities of the hand-worked tables
+    write_file_atomically(str(tmp_path / "approvals" / "a.xlsx"), encode_workbook(APPROVAL_HEADERS, APPROVALS))
+    found = run_inputs(spark, tables, str(tmp_path / "landed"), str(tmp_path / "approvals"))
+    rows = lambda t, out: sorted(tuple(r) for r in run_outreach(t, str(tmp_path / out)).collect())
+    manifest = rows(found, "a")
+    assert len(manifest) == 8 and manifest == rows(CrmTables(spark, tables), "b")

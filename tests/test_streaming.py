@@ -6,8 +6,9 @@ import time
 
 from batchwright.operators.tags import profile_from_links, tag_link_join
 from batchwright.operators.upsert import latest_link_versions
+from batchwright.sources.link_table import current_links
 from batchwright.sources.tables import SCHEMAS
-from batchwright.streaming.links import current_links, start_link_upsert
+from batchwright.streaming.links import start_link_upsert
 from batchwright.streaming.profiles import current_profiles, start_profile_stream
 
 T = dt.datetime
