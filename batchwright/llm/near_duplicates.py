@@ -7,10 +7,16 @@ signature's coordinates the earliest dart is kept. Two documents agree on a
 coordinate with a probability equal to their Jaccard similarity, and a signature
 costs about ``k log k`` darts whatever the document's length.
 
-Signatures are cut into bands. In each bucket of equal bands, every set is compared
-with two members drawn at random per band, so a bucket costs as many comparisons as
-it has members. Candidate pairs are confirmed on their whole shingle sets. Confirmed
-links form classes (connected components), found by star contraction in Spark.
+Signatures are cut into bands. In each bucket of equal bands, every set is first
+compared with two members drawn at random per band, so a bucket costs as many
+comparisons as it has members. Candidate pairs are confirmed on their whole shingle
+sets. Confirmed links form classes (connected components), found by star contraction
+in Spark.
+
+Two members of a bucket can be alike while both differ from the drawn ones, as in a
+large group of texts that share a template. Buckets that still hold several classes
+are therefore searched in full: sets as similar as required have one of their rarest
+shingles in common, so the sets are joined by those.
 
 Documents with equal shingle sets are one set from the start and always in one
 class. Texts shorter than a shingle are one shingle of all their words; documents
@@ -110,16 +116,27 @@ def _sketch(size: int):
 
 
 def _sets(size: int):
-    """The shingle set of each text as packed 32-bit hashes."""
+    """The shingle set of each text as packed 32-bit hashes, and the other 32 bits."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found, first = _shingles(batch["text"], size)
             short = (found >> np.uint64(32)).astype("<u4")  # sorted within a text as before
-            packed = [short[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(packed, pa.binary())], ["node", "items"])
+            packed = [pa.array([half[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
+                      for half in (short, found.astype("<u4"))]
+            yield pa.RecordBatch.from_arrays([batch["node"], *packed], ["node", "items", "rest"])
     return task
 
 
+def _single_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of the sets, as its whole hash."""
+    for batch in batches:
+        for node, *halves in zip(batch["node"], batch["items"], batch["rest"]):
+            high, low = (np.frombuffer(x.as_buffer(), dtype="<u4").astype(np.uint64) for x in halves)
+            item = ((high << np.uint64(32)) | low).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(item), node.as_py())), pa.array(item)],
+                                             ["node", "item"])
+
+
 def _confirmed(least: float):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,21 +151,73 @@ def _confirmed(least: float):
     return task
 
 
-def _candidates(sketch: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of different sets that share a band, each set with the first
-    and the last member of its bucket in an order drawn per band."""
+def _bucket_members(sketch: DataFrame) -> DataFrame:
+    """``node, band, key, n, drawn`` for the members of every bucket with different
+    sets: their number, and the first and the last in an order drawn per band."""
     nodes = sketch.where("shingles > 0").groupBy("node").agg(F.first("bands").alias("bands"))
     rows = saved(nodes.select("node", F.posexplode("bands").alias("band", "key")), "bands")
     drawn = F.struct(F.xxhash64("band", "node"), F.col("node").alias("node"))
     buckets = saved(rows.groupBy("band", "key")
-                    .agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"))
+                    .agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"), F.count(F.lit(1)).alias("n"))
                     .where("low.node <> high.node")
-                    .select("band", "key", F.array("low.node", "high.node").alias("drawn")), "buckets")
-    pairs = rows.join(buckets, ["band", "key"]).select("node", F.explode("drawn").alias("other"))
+                    .select("band", "key", "n", F.array("low.node", "high.node").alias("drawn")), "buckets")
+    return rows.join(buckets, ["band", "key"]).select("node", "band", "key", "n", "drawn")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of each set and the drawn members of its buckets."""
+    pairs = members.select("node", F.explode("drawn").alias("other"))
     return (pairs.where("node <> other")
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
+def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` whose whole sets are similar enough."""
+    sets = sets.select("node", "items")
+    return (pairs.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
+            .mapInArrow(_confirmed(similarity), "a bigint, b bigint"))
+
+
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``node, root`` of the members of buckets that hold several classes. In buckets
+    of up to three, the drawn members have met all others."""
+    rows = saved(members.where("n > 3").select("node", "band", "key").join(roots, "node", "left")
+                 .withColumn("root", F.coalesce("root", "node")), "crowded-buckets")
+    several = (rows.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+               .where("low <> high"))
+    return rows.join(several, ["band", "key"], "left_semi").select("node", "root").distinct()
+
+
+def _sharing_rare_items(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of different classes among ``nodes`` (``node, root``) that hold
+    every pair of the given similarity.
+
+    Each set is ordered by how many sets have an item, rarest first. What two sets
+    share lies at or behind their first common item, so similar sets have that item
+    near the front: within ``1 - similarity`` of the longer set, and nearer still in
+    the shorter one. The text of a shared template comes later and joins nothing."""
+    held = sets.join(nodes, "node")
+    items = saved(held.select("node", "items", "rest").mapInArrow(_single_items, "node bigint, item bigint"),
+                  "single-items")
+    shared = items.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranked = (items.join(shared, "item").groupBy("node")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "item"))).alias("ranked")))
+    size, left = F.col("size"), F.col("left")
+    # Items of one set only come first; they take places but join nothing.
+    front = saved(ranked.join(held.select("node", "root", (F.length("items") / 4).cast("bigint").alias("size")), "node")
+                  .select("node", "root", "size", F.size("ranked").alias("shared"), F.posexplode("ranked"))
+                  .select("node", "root", "size", F.col("col.item").alias("item"),
+                          (F.col("shared") - F.col("pos")).alias("left"))
+                  .where(left >= similarity * size - 1e-6), "rare-items")
+    share = similarity / (1 + similarity)
+    short = front.where(left >= 2 * share * size - 1e-6).toDF("a", "root_a", "size_a", "item", "left_a")
+    long = front.toDF("b", "root_b", "size_b", "item", "left_b")
+    return (short.join(long, "item")
+            .where((F.col("root_a") != F.col("root_b")) & (F.struct("size_a", "a") < F.struct("size_b", "b"))
+                   & (F.least("left_a", "left_b") >= share * (F.col("size_a") + F.col("size_b")) - 1e-6))
+            .select("a", "b").distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of the links ``a, b``: the smallest node that
     it is connected with. Each round links the neighbours of a node to the smallest
@@ -176,6 +245,18 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _joined_classes(roots: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after the classes that ``links`` between ``nodes`` connect are one."""
+    if links.isEmpty():
+        return roots
+    between = (links.join(nodes.toDF("a", "root_a"), "a").join(nodes.toDF("b", "root_b"), "b")
+               .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct())
+    merged = components(saved(between, "links")).toDF("root", "first")
+    known = roots.select("node", "root").union(merged.select("root", "root")).union(
+        merged.select("first", "first")).distinct()
+    return saved(known.join(merged, "root", "left").select("node", F.coalesce("first", "root").alias("root")), "classes")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: ``doc_id, class_id`` (the ``doc_id`` that stands for
@@ -186,23 +267,27 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
                        whole_text(F.col("text")).alias("text"))
     sketch = saved(docs.mapInArrow(_sketch(shingle_words), f"doc_id {id_type}, text_hash bigint, "
                                    "node bigint, shingles bigint, bands array<bigint>"), "sketches")
-    pairs = saved(_candidates(sketch), "candidates")
+    members = saved(_bucket_members(sketch), "bucket-members")
+    pairs = saved(_candidates(members), "candidates")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     texts = saved(sketch.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
                   .join(wanted, "node"), "candidates")
     # Candidates grow with the corpus, so they are never broadcast.
     sets = saved(docs.join(texts.hint("merge"), docs["doc_id"].eqNullSafe(F.col("one.doc_id"))
                            & (docs["text_hash"] == F.col("one.text_hash")))
-                 .select("node", "text").mapInArrow(_sets(shingle_words), "node bigint, items binary")
+                 .select("node", "text").mapInArrow(_sets(shingle_words), "node bigint, items binary, rest binary")
                  .dropDuplicates(["node"]), "shingle-sets")
-    links = (pairs.join(sets.toDF("a", "items_a"), "a").join(sets.toDF("b", "items_b"), "b")
-             .mapInArrow(_confirmed(similarity), "a bigint, b bigint"))
-    roots = components(saved(links, "links"))
-    members = saved(sketch.select("doc_id", "text_hash", "node").join(roots, "node", "left")
+    roots = components(saved(_links(pairs, sets, similarity), "links"))
+    unsettled = saved(_unsettled(members, roots), "unsettled")
+    if not unsettled.isEmpty():
+        more = saved(_links(saved(_sharing_rare_items(unsettled, sets, similarity), "candidates"),
+                            sets, similarity), "links")
+        roots = _joined_classes(roots, unsettled, more)
+    classed = saved(sketch.select("doc_id", "text_hash", "node").join(roots, "node", "left")
                     .select("doc_id", "text_hash", F.coalesce("root", "node").alias("root")), "classes")
-    classes = saved(members.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"),
+    classes = saved(classed.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"),
                                                 F.count(F.lit(1)).alias("class_size")), "classes")
-    return members.join(classes, "root").select(
+    return classed.join(classes, "root").select(
         "doc_id", F.col("first.doc_id").alias("class_id"), "class_size",
         (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
          & (F.col("text_hash") == F.col("first.text_hash"))).alias("kept"), "text_hash")

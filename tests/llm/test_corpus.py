@@ -68,6 +68,16 @@ def test_near_duplicates_share_a_class(docs):
     assert len({found[0], found[4], found[5], found[6]}) == 4
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    # made-up texts: all share a template (similarity 0.76), two and two are alike (0.83)
+    words = lambda name, n: " ".join(f"{name}w{i}" for i in range(n))
+    rows = [(2 * i + j, " ".join([words("t", 304), words(f"p{i}", 16), words(f"o{i}x{j}", 32)]))
+            for i in range(150) for j in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_mix_meets_its_targets(docs, rows):
     found = mixing.mixed_sizes(docs, block_words=4).collect()
     assert Counter(r["size"] for r in found) == Counter(len(plain.WORD.findall(r[1] or "")) for r in rows)
