@@ -39,6 +39,19 @@ def test_personal_data_positions(docs, rows):
     _same(found, [(",".join(f"{k}:{a}:{b}" for k, a, b in plain.personal(r[1])),) for r in rows])
 
 
+def test_other_spellings_are_added(spark):
+    # made-up addresses, numbers and times
+    rows = [(i, f"write to user{i} (at) mail{i}.example.com or call 555-010-{1000 + i} soon, "
+                f"host 2001:db8:0:0:0:0:0:{i:x} at 10:20:30:40:{i % 60:02d} order {10**10 + 7919 * i} x@{i}")
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = personal_data.fit_span_model(docs)
+    found = personal_data.personal_data(docs, model).select("doc_id", "checked", "added.value").collect()
+    assert all(r["checked"] == [] for r in found)
+    want = lambda i: {f"user{i} (at) mail{i}.example.com", f"555-010-{1000 + i}", f"2001:db8:0:0:0:0:0:{i:x}"}
+    assert all(set(r["value"]) == want(r["doc_id"]) for r in found)
+
+
 def test_redaction_names_the_kind(spark):
     row = spark.createDataFrame([("to a@b.example.com now",)], "text string").select(
         personal_data.redacted(F.col("text"), personal_data.checked_spans(F.col("text")))).first()
