@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from batchwright.llm import exact_duplicates as exact
 from batchwright.llm import repeated_stretches, substring_duplicates, tokenization
-from batchwright.llm import context_tree, mixing, near_duplicates, personal_data, quality
+from batchwright.llm import context_tree, fill_in_middle, mixing, near_duplicates, periodic_runs
+from batchwright.llm import personal_data, quality
+from batchwright.llm.nearest_vectors import nearest
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +87,32 @@ def stretch_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each text remains once long repeated byte sequences are cut."""
     return (repeated_stretches.without_repeated_stretches(documents(spark, tables_dir))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def fill_in_middle_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each text is rearranged for fill-in-the-middle training, with digests of the
+    result and of the text rebuilt from it."""
+    docs = fill_in_middle.rearranged(documents(spark, tables_dir))
+    return docs.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs in each text, the one with most repetitions, and
+    digests of all runs and of the text without repetitions."""
+    found = periodic_runs.without_periodic_runs(docs)
+    listed = F.transform("runs", lambda r: F.concat_ws(",", *(r[c].cast("string") for c in periodic_runs.RUN)))
+    most = periodic_runs.most_repeated(F.col("runs"))
+    milli = 1000 * most["length"]
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), *(most[c].alias(c) for c in periodic_runs.RUN),
+        ((milli - milli % most["period"]) / most["period"]).cast("bigint").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return nearest(vectors, F.col("vec_id") % 50 == 0)
