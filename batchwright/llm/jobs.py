@@ -60,11 +60,10 @@ def token_ids(spark: SparkSession, tables_dir: str,
     """Number and digest of each text's token ids, and of the text they decode to.
     The tokenizer defaults to the word vocabulary in ``TOKENIZER_DIR``."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    ids = documents(spark, tables_dir).select(
-        "doc_id", tokenization.encoded(spark, F.col("text"), path).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                      F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(tokenization.decoded(spark, F.col("ids"), path), 256).alias("decoded_sha256"))
+    docs = documents(spark, tables_dir)
+    tokens = docs.select("doc_id", tokenization.encoded_and_decoded(spark, F.col("text"), path).alias("t"))
+    return tokens.select("doc_id", (F.octet_length("t.ids") / 4).cast("bigint").alias("n_tokens"),
+                         F.sha2("t.ids", 256).alias("ids_sha256"), F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
 def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

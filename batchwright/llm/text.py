@@ -66,11 +66,12 @@ def keep_rows(docs: DataFrame, survivors: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``survivors`` (``doc_id, text_hash, copies``) names
     by id and text hash, columns unchanged. Rows repeated with the same id and
     text are one document: one of them stays."""
-    ids = survivors.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "copies")
+    ids = survivors.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
+                           F.col("copies").alias("_copies"))
     match = (docs["doc_id"].eqNullSafe(F.col("_id"))
              & (F.xxhash64(whole_text(docs["text"])) == F.col("_hash")))
-    alone = docs.join(ids.where("copies = 1"), match, "left_semi")
-    if ids.where("copies > 1").isEmpty():
+    alone = docs.join(ids.where("_copies = 1"), match, "left_semi")
+    if ids.where("_copies > 1").isEmpty():
         return alone
-    repeated = docs.join(ids.where("copies > 1"), match).dropDuplicates(["_id", "_hash"])
+    repeated = docs.join(ids.where("_copies > 1"), match).dropDuplicates(["_id", "_hash"])
     return alone.unionByName(repeated.select(*docs.columns))

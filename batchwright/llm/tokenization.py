@@ -21,23 +21,26 @@ import json
 import struct
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 import regex
 import tokenizers
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from batchwright.llm.hashing import small_batches
 from batchwright.session import ship_package
 
 # str.split() also splits at these four control characters, which are no blanks here.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _BLANKS = regex.compile(r"[^\S\x1c-\x1f]+")
-_KEPT_WORDS = 300_000
-_KEPT_ARCS = 2_000_000
+# At most so many entries of about 250 bytes each are kept for words and for arcs.
+_KEPT_WORDS = 60_000
+_KEPT_ARCS = 200_000
 
 
 class MergeAutomaton:
@@ -215,25 +218,37 @@ def _share(spark: SparkSession, path: str) -> str:
     return path.rsplit("/", 1)[-1]
 
 
-def encoded(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
-    """Token ids of ``text`` as binary: little-endian unsigned 32-bit integers."""
+def _per_text(tokenizer_path: str, spark: SparkSession, values: Column, result: str, kind: pa.DataType,
+              work: Callable[[Tokenizer, Any], Any]) -> Column:
+    """``work`` on every value, a few megabytes at a time so that little is held as
+    Python objects."""
     name = _share(spark, tokenizer_path)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(result)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(name)
         for batch in batches:
-            yield pd.Series([tokenizer.encode(t or "") for t in batch], dtype=object)
-    return encode(text)
+            slices = small_batches([pa.RecordBatch.from_arrays([batch], ["text"])])
+            yield pa.concat_arrays([pa.array([work(tokenizer, v) for v in part["text"].to_pylist()], kind)
+                                    for part in slices] or [pa.array([], kind)])
+    return run(values)
+
+
+def encoded(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
+    """Token ids of ``text`` as binary: little-endian unsigned 32-bit integers."""
+    return _per_text(tokenizer_path, spark, text, "binary", pa.binary(), lambda t, text: t.encode(text or ""))
 
 
 def decoded(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
     """The labels of packed token ids, joined by blanks."""
-    name = _share(spark, tokenizer_path)
+    return _per_text(tokenizer_path, spark, ids, "string", pa.string(), lambda t, ids: t.decode(ids or b""))
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = _tokenizer(name)
-        for batch in batches:
-            yield pd.Series([tokenizer.decode(b or b"") for b in batch], dtype=object)
-    return decode(ids)
+
+def encoded_and_decoded(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
+    """Both as a struct ``ids, decoded``, in one pass: a task then holds one tokenizer
+    instead of two."""
+    def both(tokenizer: Tokenizer, text: str | None) -> dict[str, bytes | str]:
+        ids = tokenizer.encode(text or "")
+        return {"ids": ids, "decoded": tokenizer.decode(ids)}
+    return _per_text(tokenizer_path, spark, text, "struct<ids: binary, decoded: string>",
+                     pa.struct([("ids", pa.binary()), ("decoded", pa.string())]), both)

@@ -107,9 +107,11 @@ def test_tokens_equal_the_library(spark, docs, rows):
     ids = docs.select(tokenization.encoded(spark, F.col("text"), TOKENIZER).alias("ids"))
     found = ids.select("ids", tokenization.decoded(spark, F.col("ids"), TOKENIZER))
     want = [library.encode(r[1] or "", add_special_tokens=False).ids for r in rows]
-    _same(found.select(F.hex("ids"), F.col(found.columns[1])), [
-        (b"".join(i.to_bytes(4, "little") for i in w).hex().upper(), library.decode(w, skip_special_tokens=False))
-        for w in want])
+    want = [(b"".join(i.to_bytes(4, "little") for i in w).hex().upper(), library.decode(w, skip_special_tokens=False))
+            for w in want]
+    _same(found.select(F.hex("ids"), F.col(found.columns[1])), want)
+    both = docs.select(tokenization.encoded_and_decoded(spark, F.col("text"), TOKENIZER).alias("t"))
+    _same(both.select(F.hex("t.ids"), "t.decoded"), want)
 
 
 def test_repeated_passages(docs, rows):
