@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Adds ``token_ids`` (packed 32-bit integers) and the text they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    ids = docs.withColumn("token_ids", tokenization.encoded(spark, F.col("text"), path))
-    return ids.withColumn("decoded", tokenization.decoded(spark, F.col("token_ids"), path))
+    rows = docs.withColumn("_tokens", tokenization.encoded_and_decoded(spark, F.col("text"), path))
+    return rows.withColumns({"token_ids": F.col("_tokens.ids"), "decoded": F.col("_tokens.decoded")}).drop("_tokens")
 
 
 STAGES = [
