@@ -39,10 +39,13 @@ from batchwright.session import ship_package
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _BLANKS = regex.compile(r"[^\S\x1c-\x1f]+")
 # At most so many entries of about 250 bytes each are kept for words and for arcs.
-_KEPT_WORDS = 60_000
+_KEPT_WORDS = 300_000
 _KEPT_ARCS = 200_000
 
 
+_SHORT = (2, 1)
+
+
 class MergeAutomaton:
     """States are numbered by the merge that made them; state 0 allows all symbols."""
 
@@ -75,12 +78,14 @@ class MergeAutomaton:
             self.target[u] = k
         self.inner: dict[str, int] = {}   # reachable tokens inside a word
         self.final: dict[str, int] = {}   # and at its end, without the end mark
-        self.reach: dict[str, int] = {}   # longest of either by its first three symbols
+        lengths: dict[str, set[int]] = {}  # of either, by their first three symbols
         for token, i in vocab.items():
             if self.target[i] is not None:
                 text = token.removesuffix(end_mark)
                 (self.inner if text == token else self.final)[text] = i
-                self.reach[text[:3]] = max(self.reach.get(text[:3], 2), len(text))
+                if len(text) > 2:
+                    lengths.setdefault(text[:3], set()).add(len(text))
+        self.lengths = {start: (*sorted(found, reverse=True), *_SHORT) for start, found in lengths.items()}
 
     def _arc(self, state: int, token: int) -> bool:
         while True:
@@ -109,28 +114,27 @@ class MergeAutomaton:
     def encode(self, word: str) -> list[int]:
         """Token ids of one word, longest arcs tried first."""
         n, path, dead = len(word), [], set()
-        inner, final, reach, arcs, target = self.inner, self.final, self.reach, self.arcs, self.target
-        at, state = 0, 0
-        end = reach.get(word[:3], 2)
+        inner, final, lengths, arcs, target = self.inner, self.final, self.lengths, self.arcs, self.target
+        at, state, tried = 0, 0, 0
         while at < n:
-            end = min(end, n)
-            while end > at:
+            options = lengths.get(word[at:at + 3], _SHORT)
+            for length in options[tried:] if tried else options:
+                tried += 1
+                end = at + length
+                if end > n:
+                    continue
                 token = final.get(word[at:]) if end == n else inner.get(word[at:end])
                 if token is not None:
                     allowed = arcs.get((state, token))
                     if allowed is None:
                         allowed = self.allows(state, token)
                     if allowed and not (dead and (end, target[token]) in dead):
+                        path.append((at, state, tried, token))
+                        at, state, tried = end, target[token], 0
                         break
-                end -= 1
-            if end > at:
-                path.append((at, state, end, token))
-                at, state = end, target[token]
-                end = at + reach.get(word[at:at + 3], 2)
             else:
                 dead.add((at, state))
-                at, state, end, _ = path.pop()
-                end -= 1
+                at, state, tried, _ = path.pop()
         return [step[3] for step in path]
 
 
