@@ -110,7 +110,7 @@ def manager_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def in_list_filter(spark: SparkSession, tables_dir: str,
-                   sheet_file: str = "approved_cases_0001.xlsx") -> DataFrame:
+                   sheet_file: str = "approved_cases_0002.xlsx") -> DataFrame:
     """Cases, deleted or not, whose key is listed in one approval workbook."""
     t = CrmTables(spark, tables_dir)
     listed = t.approvals.where(F.col("sheet_file") == sheet_file).select("case_id")
@@ -120,7 +120,7 @@ def in_list_filter(spark: SparkSession, tables_dir: str,
 
 LISTED_CASES_SQL = """
 SELECT id, case_id, entity_id, deleted_at FROM cases
-WHERE case_id IN (SELECT case_id FROM approvals WHERE sheet_file = 'approved_cases_0001.xlsx')
+WHERE case_id IN (SELECT case_id FROM approvals WHERE sheet_file = 'approved_cases_0002.xlsx')
 """
 
 

@@ -9,6 +9,7 @@ merge in the same way.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +24,18 @@ _PREFIX = "version="
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    return [int(name[len(_PREFIX):]) for name in committed_versions(spark, table_dir, _PREFIX)]
+def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the committed versions, ``<number>.<source>.<random>``, newest first."""
+    return [name[len(_PREFIX):] for name in committed_versions(spark, table_dir, _PREFIX)]
 
 
-def _newest(spark: SparkSession, table_dir: str, versions: list[int],
+def _newest(spark: SparkSession, table_dir: str, versions: list[str],
             buckets: DataFrame | None = None) -> DataFrame | None:
     """Links of the newest of ``versions`` of each bucket; None without versions."""
     if not versions:
         return None
     schema = SCHEMAS["model_tags"].simpleString()[len("struct<"):-1].replace(":", " ")
-    rows = (spark.read.schema(f"{schema}, version bigint, bucket bigint").option("basePath", table_dir)
+    rows = (spark.read.schema(f"{schema}, version string, bucket bigint").option("basePath", table_dir)
             .parquet(*(f"{table_dir}/{_PREFIX}{v}" for v in versions)))
     if buckets is not None:
         rows = rows.join(F.broadcast(buckets), "bucket", "left_semi")
@@ -42,21 +44,22 @@ def _newest(spark: SparkSession, table_dir: str, versions: list[int],
     return rows.join(F.broadcast(newest), ["bucket", "version"]).select(*LINK_COLUMNS)
 
 
-def merge_version(extract: DataFrame, table_dir: str, version: int,
+def merge_extract(extract: DataFrame, table_dir: str, source: str = "extract",
                   merge: Merge = merge_link_versions) -> None:
-    """Merge ``extract`` into what the versions before ``version`` hold and write the
-    touched buckets as ``version``. Repeating a version gives the same table."""
+    """Merge ``extract`` into the table and write the touched buckets as its next version.
+
+    A ``source`` other than the default names one micro-batch of one stream. What it
+    brought is merged once: when the stream repeats it, nothing is written. One merge
+    runs at a time."""
     spark = extract.sparkSession
+    versions = _versions(spark, table_dir)
+    if source != "extract" and any(v.split(".")[1] == source for v in versions):
+        return
+    number = 1 + max((int(v.split(".")[0]) for v in versions), default=-1)
     bucket = F.floor(F.coalesce("id", F.lit(0)) / BUCKET_IDS).alias("bucket")
-    before = [v for v in _versions(spark, table_dir) if v < version]
-    current = _newest(spark, table_dir, before, extract.select(bucket).distinct())
+    current = _newest(spark, table_dir, versions, extract.select(bucket).distinct())
     (merge(current, extract).select(*LINK_COLUMNS, bucket).repartition("bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/{_PREFIX}{version}"))
-
-
-def merge_extract(extract: DataFrame, table_dir: str) -> None:
-    """Merge ``extract`` into the table as its next version."""
-    merge_version(extract, table_dir, max(_versions(extract.sparkSession, table_dir), default=-1) + 1)
+     .write.partitionBy("bucket").parquet(f"{table_dir}/{_PREFIX}{number:09d}.{source}.{uuid.uuid4().hex[:8]}"))
 
 
 def current_links(spark: SparkSession, table_dir: str) -> DataFrame:

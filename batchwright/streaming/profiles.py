@@ -37,7 +37,7 @@ def start_profile_stream(spark: SparkSession, source_dir: str, target_dir: str,
     links = read_link_stream(spark, source_dir, files_per_trigger).select(
         *LINK_COLUMNS, F.col("_metadata.file_modification_time").alias("_file_time"),
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    writer = (links.writeStream.foreachBatch(merge_into(target_dir, _later_arrival))
+    writer = (links.writeStream.foreachBatch(merge_into(target_dir, checkpoint_dir, _later_arrival))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -44,8 +44,11 @@ def test_campaign_chain_and_latest_batches(spark, golden):
 
 
 def test_key_list_keeps_listed_cases(spark, golden):
-    keys = {r["case_id"] for r in selecting.in_list_filter(spark, golden).collect()}
-    assert keys and keys <= {"100#1", "200#1", "300#1", "500#1", "600#1"}
+    assert selecting.in_list_filter(spark, golden).collect() == []  # no workbook of that name
+    found = selecting.in_list_filter(spark, golden, "approved_cases_0001.xlsx").collect()
+    assert {(r["id"], r["case_id"], r["entity_id"], r["deleted_at"] is not None) for r in found} == {
+        (1, "100#1", 1, False), (2, "200#1", 2, False), (3, "500#1", 5, False), (4, "600#1", 6, True),
+        (5, "300#1", 3, False)}
 
 
 def test_rebatched_cases_look_at_the_case_row(spark, golden, tmp_path):

@@ -6,6 +6,7 @@ import time
 
 from batchwright.operators.tags import profile_from_links, tag_link_join
 from batchwright.operators.upsert import latest_link_versions
+from batchwright.plans.loading import upsert_links
 from batchwright.sources.link_table import current_links
 from batchwright.sources.tables import SCHEMAS
 from batchwright.streaming.links import start_link_upsert
@@ -54,6 +55,26 @@ def test_link_stream_equals_batch_upsert_after_restart(spark, tmp_path):
     assert {r[0]: r[6] is not None for r in got}[2]  # the later deletion wins
 
 
+def test_merges_and_streams_share_a_table(spark, tmp_path):
+    source, other, target = (str(tmp_path / n) for n in ("in", "other", "out"))
+    link = lambda i: (i, "Entity", i, 100, T(2022, 1, 1), T(2022, 1, 1), None)
+    ids = lambda: sorted(r["id"] for r in current_links(spark, target).collect())
+    upsert_links(spark, spark.createDataFrame([link(1), link(2)], SCHEMAS["model_tags"]), target)
+    _arrive(spark, [link(3)], source, 0)
+    start_link_upsert(spark, source, target, str(tmp_path / "first")).awaitTermination()
+    assert ids() == [1, 2, 3]
+    _arrive(spark, [link(4)], other, 0)
+    start_link_upsert(spark, other, target, str(tmp_path / "second")).awaitTermination()
+    assert ids() == [1, 2, 3, 4]
+    upsert_links(spark, spark.createDataFrame([link(5)], SCHEMAS["model_tags"]), target)
+    versions = len(os.listdir(target))
+    # the first stream stops before it notes that its batch is done, and repeats it
+    for name in ("0", ".0.crc"):
+        os.remove(tmp_path / "first" / "commits" / name)
+    start_link_upsert(spark, source, target, str(tmp_path / "first")).awaitTermination()
+    assert ids() == [1, 2, 3, 4, 5] and len(os.listdir(target)) == versions
+
+
 def test_versioned_profile_stream_follows_latest_arrival(spark, tmp_path):
     tags = spark.createDataFrame(
         [(100, "Japan", 1, None, None, None), (200, "Batch 3", 2, None, None, None),
