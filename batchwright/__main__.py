@@ -4,21 +4,17 @@ Commands
   run       write the case and contact workbooks of the next batch of every market
   preview   print the size of the next exports per market without writing files
   land      land the CRM tables from a database into versioned Parquet tables
+  refresh   bring landed tables up to date from the rows changed since a time
   validate  classify the approval rows and print the counts per status
 """
 
 from __future__ import annotations
 
 import argparse
-import os
 import sys
 
-from pyspark.sql import SparkSession
-
 from batchwright.operators.exports import ExportSettings
-from batchwright.session import run_dir
 from batchwright.sources.tables import CrmTables
-from batchwright.sources.workbooks import read_approval_workbooks
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -48,21 +44,21 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--password")
     land.add_argument("--partitions", type=int, help="parallel reads per table (default: by its size)")
 
+    refresh = sub.add_parser("refresh", help="merge changed rows into the landed tables")
+    refresh.add_argument("--url", required=True, help="JDBC URL of the CRM database")
+    refresh.add_argument("--landed", required=True, help="folder of the landed tables")
+    refresh.add_argument("--since", required=True, help="time of the last landing, such as 2025-01-31T00:00:00")
+    refresh.add_argument("--driver", help="JDBC driver class")
+    refresh.add_argument("--user")
+    refresh.add_argument("--password")
+
     validate = sub.add_parser("validate", help="classify the approval rows")
     validate.add_argument("--tables", required=True)
     return p
 
 
-def run_inputs(spark: SparkSession, tables: str, landed: str | None = None,
-               approvals: str | None = None) -> CrmTables:
-    """Tables of a run. With ``landed`` and ``approvals``, only the account managers
-    come from the snapshot folder. Workbooks are decoded once, whatever reads them."""
-    found = CrmTables.from_landed(spark, landed, tables) if landed else CrmTables(spark, tables)
-    if approvals:
-        rows = os.path.join(run_dir(spark, "approvals"), "rows")
-        read_approval_workbooks(spark, approvals).write.parquet(rows)
-        found.frames["approvals"] = spark.read.parquet(rows)
-    return found
+def _properties(args: argparse.Namespace) -> dict[str, str]:
+    return {k: v for k in ("driver", "user", "password") if (v := getattr(args, k))}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -73,6 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session()
     if args.command == "run":
+        from batchwright.plans.loading import run_inputs
         from batchwright.plans.publishing import run_outreach
         settings = ExportSettings(product=args.product, term=args.term,
                                   effective_date=dt.date.fromisoformat(args.effective_date),
@@ -84,10 +81,13 @@ def main(argv: list[str] | None = None) -> int:
         next_batch_preview(spark, args.tables).orderBy("market").show(truncate=False)
     elif args.command == "land":
         from batchwright.sources.jdbc import land_tables
-        props = {k: v for k, v in (("driver", args.driver), ("user", args.user),
-                                   ("password", args.password)) if v}
-        land_tables(spark, args.url, args.out, properties=props,
+        land_tables(spark, args.url, args.out, properties=_properties(args),
                     partitions=args.partitions).show(truncate=False)
+    elif args.command == "refresh":
+        from batchwright.sources.jdbc import read_jdbc_table
+        from batchwright.sources.refresh import refresh_tables
+        refresh_tables(spark, args.landed, lambda name: read_jdbc_table(spark, args.url, name, _properties(args)),
+                       dt.datetime.fromisoformat(args.since)).show(truncate=False)
     elif args.command == "validate":
         from pyspark.sql import functions as F
 

@@ -92,14 +92,16 @@ def campaign_prefix_join(latest: DataFrame, markets: Sequence[str] = MARKETS) ->
                           "campaign_name", *rest))
 
 
-def market_latest_batch(latest: DataFrame, markets: Sequence[str] = MARKETS) -> DataFrame:
+def market_latest_batch(latest: DataFrame, markets: Sequence[str] = MARKETS,
+                        by: Sequence[str] = ()) -> DataFrame:
     """Per market with a matching campaign, the campaign whose name is greatest in
-    binary order, with its highest batch name (and number when present)."""
+    binary order, with its highest batch name (and number when present); for each
+    value of the columns ``by``, if any."""
     pairs = campaign_prefix_join(latest, markets)
-    carried = [c for c in latest.columns if c != "campaign_name"]
+    carried = [c for c in latest.columns if c not in ("campaign_name", *by)]
     winner = F.max(F.struct("campaign_name", *carried)).alias("w")
-    out = pairs.groupBy("market").agg(winner)
-    cols = [F.col("market"), F.col("w.campaign_name").alias("campaign_name")]
+    out = pairs.groupBy(*by, "market").agg(winner)
+    cols = [*by, F.col("market"), F.col("w.campaign_name").alias("campaign_name")]
     cols.append(F.col("w.highest_batch_name").alias("batch_name"))
     if "batch_no" in carried:
         cols.append(F.col("w.batch_no").alias("batch_no"))

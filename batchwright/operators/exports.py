@@ -61,7 +61,7 @@ def _market_batches(batches: DataFrame) -> DataFrame:
 
 CASE_ORDER = ("entity_id", "case_id", "machines_approved_for_engagement",
               "approved_machines_quantity", "all_time_machines", "sheet_file", "sheet_row",
-              "id")
+              "entity_tags", "id")
 
 
 def case_export_rows(cases: DataFrame, model_tags: DataFrame, tags: DataFrame,
@@ -110,7 +110,8 @@ def case_export_rows(cases: DataFrame, model_tags: DataFrame, tags: DataFrame,
         quantity.alias("entity_actionable_machines"),
         F.col("case_id").alias("entity_case_id"),
         "sheet_file", "sheet_row",
-        # sort keys kept until numbered
+        # sort keys kept until numbered, and what callers may keep
+        "region",
         "machines_approved_for_engagement", "approved_machines_quantity", "all_time_machines",
     )
     if not numbered:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from batchwright.constants import KIND_CASES, KIND_CONTACTS, MARKETS
 from batchwright.functions.expressions import case_tag_string as case_tags_expr
 from batchwright.functions.expressions import export_file_name as file_name_expr
 from batchwright.operators import batches as ops
+from batchwright.operators import history
 from batchwright.session import shared_dir
 from batchwright.sources.tables import CrmTables
 
@@ -114,3 +116,9 @@ def export_file_name(spark: SparkSession, tables_dir: str, prefix: str = "Export
     """Names of the workbooks a run writes, with Peru held."""
     return file_names(plan(spark, tables_dir, held), prefix).select("market", "kind",
                                                                     "file_name")
+
+
+def batch_state_history(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2021, 2, 1),
+                        last: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Current batch of each market at every month start, to see how fast they advance."""
+    return history.batch_state_history(*_chain_tables(CrmTables(spark, tables_dir)), first, last)

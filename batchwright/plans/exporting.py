@@ -47,7 +47,7 @@ def contact_rows(spark: SparkSession, tables_dir: str, next_batch: bool = False,
                                    batches, include_batched, numbered)
 
 
-def _issued(rows: DataFrame, batch_plan: DataFrame, kind: str, number: str) -> DataFrame:
+def issued(rows: DataFrame, batch_plan: DataFrame, kind: str, number: str) -> DataFrame:
     """Save ``rows``, write them as one workbook per market of the plan (header-only
     for a market without rows) and return the saved rows."""
     spark = rows.sparkSession
@@ -66,21 +66,21 @@ def _issued_contacts(spark: SparkSession, tables_dir: str, number: str = "batch_
                      include_batched: bool = False) -> DataFrame:
     p = fixed_plan(CrmTables(spark, tables_dir))
     rows = contact_rows(spark, tables_dir, number == "next_batch_no", include_batched, batch_plan=p)
-    return _issued(rows, p, KIND_CONTACTS, number)
+    return issued(rows, p, KIND_CONTACTS, number)
 
 
 def case_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case import rows of every market's next batch, all markets advancing; also
     written as one workbook per market in a new folder under the shared folder."""
     p = fixed_plan(CrmTables(spark, tables_dir))
-    return _issued(case_rows(spark, tables_dir, batch_plan=p), p, KIND_CASES, "next_batch_no")
+    return issued(case_rows(spark, tables_dir, batch_plan=p), p, KIND_CASES, "next_batch_no")
 
 
 def case_export_held(spark: SparkSession, tables_dir: str,
                      held: Sequence[str] = ("Peru",)) -> DataFrame:
     """Case export and workbooks with Peru held on its current batch number."""
     p = fixed_plan(CrmTables(spark, tables_dir), held)
-    return _issued(case_rows(spark, tables_dir, batch_plan=p), p, KIND_CASES, "next_batch_no").select(
+    return issued(case_rows(spark, tables_dir, batch_plan=p), p, KIND_CASES, "next_batch_no").select(
         "market", "batch_no", "file_row", "entity_id", "case_id", "entity_tags", "case_tags",
         "revenue_opportunity_invoice_item_0_quantity", "entity_total_machines", "sheet_file",
         "sheet_row")

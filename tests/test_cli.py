@@ -4,8 +4,8 @@ import os
 import subprocess
 import sys
 
-from batchwright.__main__ import run_inputs
 from batchwright.constants import APPROVAL_HEADERS
+from batchwright.plans.loading import run_inputs
 from batchwright.plans.publishing import run_outreach
 from batchwright.sources.landing import write_version
 from batchwright.sources.tables import CRM_TABLES, CrmTables, read_table
