@@ -3,7 +3,8 @@
 Each source gets a target from its weight, at most ``repeats`` times its size; what
 exceeds that is shared again among the others. The mix is counted in blocks of
 equal length, and blocks are allotted to sources by the Sainte-Laguë method: the
-next block goes to the source with the highest ``target / (2 * blocks + 1)``. A
+next block goes to the source with the highest ``target / (2 * blocks + 1)``. Small
+sources, for which a block would be coarse, are allotted single words in the same way. A
 source's documents are then put in a seeded random order and its blocks are taken
 from the front of that order, after as many full passes as its quota allows.
 
@@ -23,6 +24,8 @@ from batchwright.llm.text import saved, whole_text, words
 from batchwright.operators.ordering import number_rows
 
 WEIGHTS = (3, 1, 2)
+#: Sources with a target of fewer blocks share blocks of one word among themselves.
+SMALL = 16
 _BITS, _STEP = 48, 12
 
 
@@ -107,8 +110,11 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     sized = saved(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"),
                               _place_in_order(seed).alias("place")), "document-sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    quotas = block_quotas(source_targets(sizes, weights, share, repeats), block_words)
-    take = F.least(F.col("blocks") * block_words, F.col("source_size") * repeats)
+    targets = source_targets(sizes, weights, share, repeats)
+    small = F.col("target") < SMALL * block_words
+    quotas = (block_quotas(targets.where(~small), block_words).withColumn("words", F.col("blocks") * block_words)
+              .unionByName(block_quotas(targets.where(small), 1).withColumn("words", F.col("blocks"))))
+    take = F.least("words", F.col("source_size") * repeats)
     passes = F.when(F.col("source_size") > 0, F.floor(take / F.col("source_size"))).otherwise(0).cast("bigint")
     plan = saved(quotas.withColumn("passes", passes)
                  .withColumn("part", take - F.col("passes") * F.col("source_size")), "mix-plan")

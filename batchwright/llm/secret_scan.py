@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwright.llm.personal_data import matches
-from batchwright.llm.text import sampled, saved, whole_text, words
+from batchwright.llm.text import saved, whole_text, words
 
 TRAINING_ROWS = 50_000
 _NAMES = r"pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|credential"
@@ -33,10 +33,10 @@ CANDIDATES = {
 FEATURES = ("length", "runs", "digits", "uppers", "covered", "path", "named", "quoted", "word_before")
 
 
-def common_words(docs: DataFrame, sample_docs: int = 5000, size: int = 400) -> list[str]:
-    """The most frequent words of four letters or more in a sample of documents."""
+def common_words(docs: DataFrame, size: int = 400) -> list[str]:
+    """The most frequent words of four letters or more in all documents."""
     word = F.explode(words(F.lower("text"))).alias("word")
-    rows = (sampled(docs.select("doc_id", "text"), sample_docs).select(word)
+    rows = (docs.select(word)
             .where(F.col("word").rlike(r"^\p{L}{4,}$")).groupBy("word").count()
             .orderBy(F.desc("count"), "word").limit(size).collect())
     return [r["word"] for r in rows]
@@ -85,13 +85,17 @@ def fit_forest(labelled: DataFrame) -> RandomForestClassificationModel:
     return RandomForestClassifier(numTrees=20, maxDepth=6, seed=11).fit(rows)
 
 
-def scan(docs: DataFrame, findings: DataFrame, least: float = 0.5) -> DataFrame:
+def scan(docs: DataFrame, findings: DataFrame, reviewed: DataFrame | None = None,
+         least: float = 0.5) -> DataFrame:
     """Every candidate with the forest's ``score`` and whether it is taken for a
-    ``secret``. Without labelled findings all candidates are kept, with no score."""
-    found = with_features(saved(candidates(docs), "secret-candidates"), common_words(docs))
+    ``secret``. The findings lie in the ``reviewed`` documents, by default in ``docs``.
+    Without labelled findings all candidates are kept, with no score."""
+    dictionary = common_words(docs)
+    found = with_features(saved(candidates(docs), "secret-candidates"), dictionary)
+    judged = found if reviewed is None else with_features(candidates(reviewed), dictionary)
     known = findings.select(F.col("doc_id").alias("_id"), F.col("start").alias("_start"),
                             F.col("label").cast("double").alias("label"))
-    labelled = saved(found.join(known, found["doc_id"].eqNullSafe(F.col("_id")) & (F.col("start") == F.col("_start")))
+    labelled = saved(judged.join(known, judged["doc_id"].eqNullSafe(F.col("_id")) & (F.col("start") == F.col("_start")))
                      .select("doc_id", "start", "label", *FEATURES), "labelled-secrets")
     out = ["doc_id", "kind", "start", "end", F.sha2("value", 256).alias("value_sha256")]
     if labelled.isEmpty():

@@ -101,6 +101,16 @@ def test_mix_meets_its_targets(docs, rows):
         assert abs(sum(r["taken"] for r in found if r["source_size"] == size) - target) <= 12
 
 
+def test_small_sources_get_their_share(spark):
+    # made-up sources of very different sizes
+    rows = [(100 * s + i, " ".join(["w"] * n), f"s{s}") for s, n in enumerate((1, 5, 60, 5000)) for i in range(10)]
+    taken = {}
+    for r in mixing.mixed_sizes(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect():
+        size, target, words = taken.get(r["doc_id"] // 100, (0, 0, 0))
+        taken[r["doc_id"] // 100] = (size + r["size"], r["target"], words + r["taken"])
+    assert all(abs(words - target) <= max(10, 0.05 * target) for _, target, words in taken.values()), taken
+
+
 def test_tokens_equal_the_library(spark, docs, rows):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(TOKENIZER)
