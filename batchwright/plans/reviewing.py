@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.constants import CASE, CONTACT, ENTITY, KIND_CASES, KIND_CONTACTS
+from batchwright.functions.expressions import batch_number
+from batchwright.operators.batches import batch_plan, campaign_latest_batch, market_latest_batch
+from batchwright.operators.exports import case_export_rows, contact_export_rows
+from batchwright.operators.history import existing_at
 from batchwright.operators.imports import imported_tags, missing_links
 from batchwright.operators.selection import approval_keys
 from batchwright.operators.tags import tag_profile
 from batchwright.plans.batching import fixed_plan
 from batchwright.plans.exporting import case_rows, contact_rows
-from batchwright.session import run_dir
-from batchwright.sources.tables import CrmTables
+from batchwright.session import run_dir, shared_dir
+from batchwright.sources.tables import CRM_TABLES, CrmTables
 
 
 def _exports(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -100,3 +106,31 @@ def export_exclusion_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return reviewed(KIND_CASES).union(reviewed(KIND_CONTACTS)).where(
         "entity_deleted OR only_deleted_cases OR on_hold OR unq_reason IS NOT NULL")
+
+
+def _run_tags(t: CrmTables, plan: DataFrame) -> DataFrame:
+    """``kind, record_id, tags`` of every exported case and contact under ``plan``."""
+    cases = case_export_rows(t.cases, t.model_tags, t.tags, t.approvals, t.account_managers,
+                             plan.select("market", F.col("next_batch_no").alias("batch_no")), numbered=False, keep=("id",))
+    contacts = contact_export_rows(t.contacts, t.cases, t.model_tags, t.tags, t.approvals, plan, numbered=False)
+    return (cases.select(F.lit("case").alias("kind"), F.col("id").alias("record_id"), F.col("entity_tags").alias("tags"))
+            .union(contacts.select(F.lit("contact"), "contact_id", "contact_tags")).distinct())
+
+
+def outreach_run_changes(spark: SparkSession, tables_dir: str,
+                         before: dt.datetime = dt.datetime(2024, 12, 1)) -> DataFrame:
+    """Cases and contacts that a run now tags differently from one at ``before``, rebuilt
+    from creation and deletion times: ``kind, record_id, change, tags_before, tags_now``.
+    A market without a batch at ``before`` had no rows then."""
+    shared_dir(spark)
+    t = CrmTables(spark, tables_dir)
+    then = CrmTables(spark, tables_dir, {name: existing_at(t.get(name), before) for name in CRM_TABLES})
+    latest = market_latest_batch(campaign_latest_batch(then.tags, then.model_tags, then.entities, then.campaigns,
+                                                       then.campaign_targets))
+    state = latest.withColumn("batch_no", batch_number("batch_name")).where(F.col("batch_no").isNotNull())
+    old = _run_tags(then, batch_plan(state).checkpoint()).withColumnRenamed("tags", "tags_before")
+    new = _run_tags(t, fixed_plan(t)).withColumnRenamed("tags", "tags_now")
+    change = (F.when(F.col("tags_before").isNull(), "added").when(F.col("tags_now").isNull(), "removed")
+              .otherwise("changed"))
+    return (old.join(new, ["kind", "record_id"], "full").where(~F.col("tags_before").eqNullSafe(F.col("tags_now")))
+            .select("kind", "record_id", change.alias("change"), "tags_before", "tags_now"))

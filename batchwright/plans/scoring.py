@@ -63,8 +63,9 @@ def score_cases(cases: DataFrame, model_tags: DataFrame, tags: DataFrame,
                       "left")
                 .withColumn("label", F.coalesce("label", F.lit(False))))
     labelled = labelled.withColumn("y", F.col("label").cast("double"))
+    tokens = labelled.select(F.explode("tokens")).distinct().count()
     pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="tag_vec", binary=True, minDF=1.0),
+        CountVectorizer(inputCol="tokens", outputCol="tag_vec", binary=True, minDF=1.0, vocabSize=max(1, tokens)),
         VectorAssembler(inputCols=["tag_vec", "n_case_links", "n_entity_links"],
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01,

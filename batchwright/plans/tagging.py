@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from batchwright.constants import CASE, CONTACT, ENTITY
 from batchwright.functions.expressions import outreach_tag_string as tag_string_expr
+from batchwright.operators import spelling
 from batchwright.operators import tags as ops
 from batchwright.operators.selection import market_filter as keep_market
+from batchwright.session import run_dir
 from batchwright.sources.tables import CrmTables
 
 
@@ -156,3 +158,23 @@ SELECT model_type, model_id, CAST(count(*) AS INTEGER) AS n_countries,
   string_agg(name, ',' ORDER BY name) AS countries, max(name) AS chosen
 FROM c GROUP BY model_type, model_id HAVING count(*) >= 2
 """
+
+
+def merge_tag_spellings(t: CrmTables, out_dir: str) -> DataFrame:
+    """Merge the spellings of every tag, write the new ``tags`` and ``model_tags`` tables
+    into ``out_dir`` and return the changed links."""
+    saved = {}
+    for name, make in (("replaced", lambda: spelling.replaced_tags(t.tags, t.model_tags)),
+                       ("changes", lambda: spelling.link_changes(t.model_tags, saved["replaced"]))):
+        make().write.parquet(f"{out_dir}/{name}")
+        saved[name] = t.spark.read.parquet(f"{out_dir}/{name}")
+    tags, links = spelling.merged_tables(t.tags, t.model_tags, saved["replaced"], saved["changes"])
+    tags.write.parquet(f"{out_dir}/tags.parquet")
+    links.write.parquet(f"{out_dir}/model_tags.parquet")
+    return saved["changes"]
+
+
+def tag_spelling_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links re-pointed or dropped by merging tag spellings; the merged tables are written
+    to a new folder below the shared folder."""
+    return merge_tag_spellings(CrmTables(spark, tables_dir), run_dir(spark, "tag-spellings"))

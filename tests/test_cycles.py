@@ -1,12 +1,13 @@
 """Cycles, import changes and reviews, worked out by hand on the small dataset of ``golden``."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from batchwright.constants import CASE_IMPORT_HEADERS
 from batchwright.operators.imports import after_case_import, imported_tags, missing_links
-from batchwright.plans import cycles, exporting, publishing, reviewing
+from batchwright.plans import cycles, exporting, publishing, reviewing, tagging
 from batchwright.sources.tables import SCHEMAS, CrmTables, read_table
 from batchwright.sources.workbooks import write_market_workbooks
 from golden import write_golden_tables
@@ -117,3 +118,37 @@ def test_markets_beyond_a_worksheet_go_to_csv(spark, golden, tmp_path):
     assert [r[0] for r in peru] == ["200#1", "200#1", "500#1"]
     assert sorted(f for f in os.listdir(out)) == ["Japan.xlsx", "Peru.csv", "UAE.xlsx"]
     assert read_table(spark, golden, "cases").count() == 6
+
+
+def test_differences_to_an_earlier_run(spark, golden):
+    found = {(r["kind"], r["record_id"]): tuple(r)[2:]
+             for r in reviewing.outreach_run_changes(spark, golden, dt.datetime(2023, 1, 1)).collect()}
+    tags = lambda *names: ",".join([*names, MAIL])
+    assert found == {
+        ("case", 2): ("changed", tags("Peru", "Batch 100"), tags("Peru", "Batch 3")),
+        ("case", 3): ("changed", tags("Peru", "Batch 100"), tags("Peru", "Batch 3")),
+        ("case", 4): ("removed", tags("Japan", "Batch 10"), None),
+        ("contact", 3): ("added", None, tags("Japan", "Kanto", "Batch 9")),
+        ("contact", 4): ("removed", tags("Japan", "Kanto", "Batch 9"), None),
+        ("contact", 5): ("added", None, tags("Peru", "Batch 2")),
+        ("contact", 6): ("changed", tags("Peru", "Batch 99"), tags("Peru", "Batch 2")),
+        ("contact", 8): ("changed", tags("Philippines", "Batch 9"), tags("Philippines", "Batch 2"))}
+    assert reviewing.outreach_run_changes(spark, golden).isEmpty()
+
+
+def test_spellings_of_a_tag_are_merged(spark, tmp_path):
+    tags = [(1, "Japan", 1), (2, "japan", 1), (3, " JAPAN ", 1), (4, "Japan", None), (5, "Peru", 1), (6, "peru ", 1), (7, "UAE", 1)]
+    links = [(1, "Entity", 1, 1), (2, "Entity", 2, 1), (3, "Entity", 1, 2), (4, "Entity", 3, 2), (5, "Entity", 3, 3),
+             (5, "Entity", 3, 3), (6, "Case", 1, 3), (7, "Entity", 4, 4), (8, "Entity", 4, 6), (9, "Entity", 4, 5), (10, "entity", 4, 6)]
+    t = CrmTables.from_frames(
+        spark, tags=spark.createDataFrame([(*r, None, None, None) for r in tags], SCHEMAS["tags"]),
+        model_tags=spark.createDataFrame([(*r, None, None, None) for r in links], SCHEMAS["model_tags"]))
+    found = {tuple(r) for r in tagging.merge_tag_spellings(t, str(tmp_path / "a")).collect()}
+    # Peru and "peru " have one and two links, so the padded spelling stays
+    assert found == {(3, "Entity", 1, 2, 1, "dropped"), (4, "Entity", 3, 2, 1, "moved"), (5, "Entity", 3, 3, 1, "dropped"),
+                     (6, "Case", 1, 3, 1, "moved"), (9, "Entity", 4, 5, 6, "dropped")}
+    merged = CrmTables(spark, str(tmp_path / "a"))
+    held = {(r["model_type"], r["model_id"], r["tag_id"]) for r in merged.model_tags.where("deleted_at IS NULL").collect()}
+    assert held == {("Entity", 1, 1), ("Entity", 2, 1), ("Entity", 3, 1), ("Case", 1, 1), ("Entity", 4, 4), ("Entity", 4, 6), ("entity", 4, 6)}
+    assert {r["id"] for r in merged.tags.where("deleted_at IS NULL").collect()} == {1, 4, 6, 7}
+    assert tagging.merge_tag_spellings(merged, str(tmp_path / "b")).isEmpty()
