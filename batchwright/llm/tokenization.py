@@ -38,8 +38,9 @@ from batchwright.session import ship_package
 # str.split() also splits at these four control characters, which are no blanks here.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _BLANKS = regex.compile(r"[^\S\x1c-\x1f]+")
-# At most so many entries of about 250 bytes each are kept for words and for arcs.
-_KEPT_WORDS = 300_000
+# At most so many entries of about 250 bytes each are kept for chunks, words and arcs.
+_KEPT_CHUNKS = 100_000
+_KEPT_WORDS = 250_000
 _KEPT_ARCS = 200_000
 
 
@@ -161,7 +162,8 @@ class Tokenizer:
                        if p["type"] == "Split")
         self.pieces = regex.compile(pattern)
         self.symbols = _byte_symbols()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}      # ids of chunks
+        self.piece_ids: dict[str, bytes] = {}  # and of the words in them
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a text without blanks, packed as little-endian 32-bit integers.
@@ -176,13 +178,20 @@ class Tokenizer:
         else:
             normal = self.words.normalizer.normalize_str(chunk)
             pieces = [p for p, _ in self.words.pre_tokenizer.pre_tokenize_str(normal)]
-            return self._pack([i for p in pieces for i in self.automaton.encode(p)])
-        ids: list[int] = []
-        for piece in pieces:
-            if not piece.isalnum() or not piece.isascii():
-                piece = piece.encode().decode("latin-1").translate(self.symbols)
-            ids += self.automaton.encode(piece)
-        return self._pack(ids)
+            return b"".join(self._pack(self.automaton.encode(p)) for p in pieces)
+        return b"".join([self.piece_ids.get(p) or self._piece(p) for p in pieces])
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a lower-case word; many chunks differ only in case and punctuation."""
+        symbols = piece
+        if not piece.isalnum() or not piece.isascii():
+            symbols = piece.encode().decode("latin-1").translate(self.symbols)
+        packed = self._pack(self.automaton.encode(symbols))
+        if len(self.piece_ids) >= _KEPT_WORDS:
+            self.piece_ids.clear()
+        if len(piece) < 100:
+            self.piece_ids[piece] = packed
+        return packed
 
     @staticmethod
     def _pack(ids: list[int]) -> bytes:
@@ -198,7 +207,7 @@ class Tokenizer:
                 packed = self.known.get(chunk)
                 if packed is None:
                     packed = self._chunk(chunk)
-                    if len(self.known) >= _KEPT_WORDS:
+                    if len(self.known) >= _KEPT_CHUNKS:
                         self.known.clear()
                     if len(chunk) < 100:
                         self.known[chunk] = packed
