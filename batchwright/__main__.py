@@ -28,6 +28,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--approvals", help="folder of approval workbooks, used for the approvals")
     run.add_argument("--out", required=True, help="folder for the workbooks and manifest")
     run.add_argument("--held", nargs="*", default=[], help="markets kept on their batch")
+    run.add_argument("--numeric", action="store_true", help="rank batch tags by number, not as text")
+    run.add_argument("--contacts-next", action="store_true", help="give contacts the next batch number too")
+    run.add_argument("--include-batched", action="store_true", help="keep contacts that carry a batch tag")
     run.add_argument("--prefix", default=ExportSettings.file_prefix)
     run.add_argument("--product", default=ExportSettings.product)
     run.add_argument("--term", type=int, default=ExportSettings.term)
@@ -75,7 +78,8 @@ def main(argv: list[str] | None = None) -> int:
                                   effective_date=dt.date.fromisoformat(args.effective_date),
                                   file_prefix=args.prefix)
         run_outreach(run_inputs(spark, args.tables, args.landed, args.approvals), args.out, held=args.held,
-                     settings=settings).orderBy("market", "kind").show(truncate=False)
+                     settings=settings, numeric=args.numeric, contacts_next=args.contacts_next,
+                     include_batched=args.include_batched).orderBy("market", "kind").show(truncate=False)
     elif args.command == "preview":
         from batchwright.plans.exporting import next_batch_preview
         next_batch_preview(spark, args.tables).orderBy("market").show(truncate=False)

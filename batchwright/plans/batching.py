@@ -98,15 +98,16 @@ def case_tag_string(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           .alias("case_tags"))
 
 
-def file_names(plan_df: DataFrame, prefix: str) -> DataFrame:
+def file_names(plan_df: DataFrame, prefix: str, contact_number: str = "batch_no") -> DataFrame:
     """Workbook names per market and kind: cases under the next number,
-    contacts under the current one."""
+    contacts under the column ``contact_number``, the current one by default."""
     cases = plan_df.select("market", F.lit(KIND_CASES).alias("kind"),
                            F.col("next_batch_no").alias("batch_no"),
                            file_name_expr(prefix, "market", "next_batch_no", KIND_CASES)
                            .alias("file_name"))
-    contacts = plan_df.select("market", F.lit(KIND_CONTACTS).alias("kind"), "batch_no",
-                              file_name_expr(prefix, "market", "batch_no", KIND_CONTACTS)
+    contacts = plan_df.select("market", F.lit(KIND_CONTACTS).alias("kind"),
+                              F.col(contact_number).alias("batch_no"),
+                              file_name_expr(prefix, "market", contact_number, KIND_CONTACTS)
                               .alias("file_name"))
     return cases.unionByName(contacts)
 

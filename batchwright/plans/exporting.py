@@ -119,6 +119,17 @@ def contact_export_adhoc(spark: SparkSession, tables_dir: str, market: str = "Pe
                                     batch_no)
 
 
+def contacts_from_key_lists(t: CrmTables) -> DataFrame:
+    """Contacts of entities approved by lists of case keys, already batched ones
+    included, under the numerically next batch; also written as workbooks. Only the keys
+    of the approvals are used; empty ones match nothing."""
+    p = fixed_plan(t, numeric=True)
+    rows = ops.contact_export_rows(t.contacts, t.cases, t.model_tags, t.tags, t.approvals.where("case_id != ''"),
+                                   p.select("market", F.col("next_batch_no").alias("batch_no")),
+                                   include_batched=True)
+    return issued(rows, p, KIND_CONTACTS, "next_batch_no")
+
+
 def case_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workbook row order of the case export."""
     return case_rows(spark, tables_dir).select("market", "file_row", "entity_id", "case_id",

@@ -14,6 +14,7 @@ from batchwright.constants import CASE, CONTACT, ENTITY
 from batchwright.functions.expressions import outreach_tag_string as tag_string_expr
 from batchwright.operators import spelling
 from batchwright.operators import tags as ops
+from batchwright.operators.profile_history import profile_history
 from batchwright.operators.selection import market_filter as keep_market
 from batchwright.session import run_dir
 from batchwright.sources.tables import CrmTables
@@ -77,6 +78,40 @@ def tag_profile_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _profile(spark, tables_dir, CONTACT)
 
 
+def entity_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entity's country, region and batch over time, to trace where it stood when
+    an earlier batch went out."""
+    t = CrmTables(spark, tables_dir)
+    return profile_history(t.model_tags, t.tags, ENTITY).withColumnRenamed("model_id", "entity_id")
+
+
+ENTITY_PROFILE_HISTORY_SQL = """
+WITH spans AS (
+  SELECT DISTINCT l.model_id, t.tag_category_id AS category, t.name,
+    coalesce(greatest(l.created_at, t.created_at), TIMESTAMP '0001-01-01') AS since,
+    coalesce(least(l.deleted_at, t.deleted_at), TIMESTAMP '9999-01-01') AS until
+  FROM model_tags l JOIN tags t ON l.tag_id = t.id
+  WHERE l.model_type = 'Entity' AND t.tag_category_id IN (1, 2, 3)),
+points AS (
+  SELECT model_id, since AS moment FROM spans WHERE since < until
+  UNION SELECT model_id, until FROM spans WHERE since < until),
+states AS (
+  SELECT p.model_id, p.moment, max(s.name) FILTER (WHERE category = 1) AS country,
+    max(s.name) FILTER (WHERE category = 3) AS region, max(s.name) FILTER (WHERE category = 2) AS batch
+  FROM points p LEFT JOIN spans s ON s.model_id = p.model_id AND s.since <= p.moment AND s.until > p.moment
+  GROUP BY p.model_id, p.moment),
+changed AS (
+  SELECT * FROM states WINDOW w AS (PARTITION BY model_id ORDER BY moment)
+  QUALIFY row_number() OVER w = 1 OR lag(country) OVER w IS DISTINCT FROM country
+    OR lag(region) OVER w IS DISTINCT FROM region OR lag(batch) OVER w IS DISTINCT FROM batch),
+periods AS (
+  SELECT *, lead(moment) OVER (PARTITION BY model_id ORDER BY moment) AS next FROM changed)
+SELECT model_id AS entity_id, nullif(moment, TIMESTAMP '0001-01-01') AS valid_from,
+  nullif(next, TIMESTAMP '9999-01-01') AS valid_to, country, region, batch
+FROM periods WHERE coalesce(country, region, batch) IS NOT NULL
+"""
+
+
 def tag_category_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Greatest country, region and batch tag name per tagged entity."""
     t = CrmTables(spark, tables_dir)

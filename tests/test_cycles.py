@@ -8,8 +8,9 @@ import pytest
 from batchwright.constants import CASE_IMPORT_HEADERS
 from batchwright.operators.imports import after_case_import, imported_tags, missing_links
 from batchwright.plans import cycles, exporting, publishing, reviewing, tagging
+from batchwright.plans.loading import run_inputs
 from batchwright.sources.tables import SCHEMAS, CrmTables, read_table
-from batchwright.sources.workbooks import write_market_workbooks
+from batchwright.sources.workbooks import encode_workbook, write_file_atomically, write_market_workbooks
 from golden import write_golden_tables
 
 MAIL = "Send Scheduled Emails"
@@ -108,6 +109,25 @@ def test_workbooks_of_a_run_hold_the_exported_rows(spark, golden, tmp_path):
     assert read("cases") == cases and read("contacts") == contacts and len(rows) == 10
 
 
+def test_key_lists_reach_batched_contacts_too(spark, golden, tmp_path):
+    # made-up lists of keys: padded, empty, blank and repeated ones beside those of entities 1 and 2
+    for name, keys in (("a.xlsx", ["100#1", "", None, " 300#1"]), ("b.xlsx", ["200#1", "100#1"])):
+        write_file_atomically(str(tmp_path / name), encode_workbook(["case.id"], [(k,) for k in keys]))
+    rows = exporting.contacts_from_key_lists(run_inputs(spark, golden, approvals=str(tmp_path))).collect()
+    # contact 2 already has a batch; by number, "Batch 10" of Japan and "Batch 2" of Peru are followed by 11 and 3
+    japan, peru = f"Japan,Kanto,Batch 11,{MAIL}", f"Peru,Batch 3,{MAIL}"
+    assert {tuple(r) for r in rows} == {("Japan", 11, i, 1, i, japan) for i in (1, 2, 3)} | {("Peru", 3, 1, 2, 5, peru)}
+
+
+def test_contacts_of_a_run_can_take_the_next_number(spark, golden, tmp_path):
+    manifest = publishing.run_outreach(CrmTables(spark, golden), str(tmp_path), held=["UAE"], numeric=True,
+                                       contacts_next=True, include_batched=True)
+    found = {r["market"]: (r["batch_no"], r["file_name"], r["n_rows"]) for r in manifest.where("kind = 'contacts'").collect()}
+    name = lambda market, n: f"Export - {market} - Batch {n} - Contacts.xlsx"
+    assert found == {m: (n, name(m, n), rows) for m, n, rows in
+                     (("Japan", 11, 4), ("Peru", 3, 2), ("Philippines", 3, 1), ("UAE", 2, 0))}
+
+
 def test_markets_beyond_a_worksheet_go_to_csv(spark, golden, tmp_path):
     rows = exporting.case_rows(spark, golden)
     names = spark.createDataFrame([(m, f"{m}.xlsx") for m in ("Japan", "Peru", "UAE")], "market string, file_name string")

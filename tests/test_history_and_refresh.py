@@ -6,6 +6,7 @@ import os
 from batchwright.functions.expressions import batch_number
 from batchwright.operators.batches import campaign_latest_batch, market_latest_batch
 from batchwright.operators.history import existing_at
+from batchwright.operators.profile_history import profile_history
 from batchwright.plans import batching
 from batchwright.sources.jdbc import read_landed
 from batchwright.sources.landing import write_version
@@ -43,6 +44,24 @@ def test_rows_count_from_their_creation_until_their_deletion(spark):
     assert {r["as_of"].month: r["batch_no"] for r in found} == {1: 1, 2: 2, 3: 3, 4: 1}
 
 
+def test_periods_in_which_a_profile_stays_the_same(spark):
+    # made-up links: a year in Peru under two batches, a gap, then Japan without a beginning for record 2
+    day = lambda month, n=1: T(2022, month, n)
+    tags = spark.createDataFrame(
+        [(1, "Peru", 1, None, None, None), (2, "Batch 1", 2, day(2), None, None), (3, "Batch 2", 2, None, None, day(6)),
+         (4, "Japan", 1, None, None, None), (5, None, 1, None, None, None), (6, "EDU", 5, None, None, None)], SCHEMAS["tags"])
+    links = [(1, 1, day(1), day(4)), (1, 1, day(4), day(8)), (1, 1, day(2), day(3)), (1, 2, day(1), None),
+             (1, 3, day(3), day(9)), (1, 1, day(10), None), (1, 6, day(1), None), (1, 1, day(11), day(11)),
+             (2, 4, None, day(5)), (2, 5, None, None), (3, 6, None, None)]
+    links = [(i, "Entity", m, t, since, None, until) for i, (m, t, since, until) in enumerate(links)]
+    found = profile_history(spark.createDataFrame(links + links[:3], SCHEMAS["model_tags"]), tags, "Entity")
+    assert sorted(tuple(r) for r in found.orderBy("valid_from").collect() if r["model_id"] == 1) == sorted([
+        (1, day(1), day(2), "Peru", None, None), (1, day(2), day(3), "Peru", None, "Batch 1"),
+        (1, day(3), day(6), "Peru", None, "Batch 2"), (1, day(6), day(8), "Peru", None, "Batch 1"),
+        (1, day(8), day(10), None, None, "Batch 1"), (1, day(10), None, "Peru", None, "Batch 1")], key=lambda r: r[1])
+    assert [tuple(r) for r in found.where("model_id != 1").collect()] == [(2, None, day(5), "Japan", None, None)]
+
+
 def test_refresh_reads_changes_once(spark, tmp_path):
     landed, since = str(tmp_path / "landed"), T(2024, 1, 1)
     row = lambda i, name, created, updated, deleted=None: (i, name, None, created, updated, deleted)
