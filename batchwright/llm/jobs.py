@@ -39,15 +39,18 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality measures of each text and whether it passes every rule."""
+    """Quality measures of each text and whether it passes every rule. Measures that are
+    not reported are only computed for texts that no earlier rule rejects."""
     docs = documents(spark, tables_dir)
     order = quality.rule_order(docs)
-    measures = docs.select("doc_id", quality.text_measures(F.col("text")).alias("m")).select("doc_id", "m.*")
+    measures = docs.select("doc_id", "text", quality.text_measures(F.col("text")).alias("m"))
+    known = {name: F.col(name) for name in measures.schema["m"].dataType.names}
+    measures = measures.select("doc_id", "text", "m.*")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measures.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
-        (~failed & quality.first_failed_rule(F.col, order).isNull()).alias("kept"))
+        (~failed & quality.first_failed_rule(quality.measured(F.col("text"), known), order).isNull()).alias("kept"))
 
 
 def mix_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,6 +67,17 @@ def repeated_word_count(w: Column) -> Column:
     return F.when(F.size(w) >= 4, let(hashes, count)).otherwise(F.lit(0)).cast("bigint")
 
 
+def top_word_count(w: Column) -> Column:
+    """How often the most frequent element of an array of words occurs: the longest run
+    of equal ones once they are sorted."""
+    def longest(ranked: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(1), F.size(ranked)),
+                        lambda i: ~F.get(ranked, i).eqNullSafe(F.get(ranked, i - 1)))
+        return let(ends, lambda e: F.array_max(F.transform(
+            e, lambda end, i: end - F.coalesce(F.get(e, i - 1), F.lit(0)))))
+    return F.when(F.size(w) > 0, let(F.sort_array(w), longest)).otherwise(F.lit(0)).cast("bigint")
+
+
 def _word_count(text: Column) -> Column:
     return F.size(words(text)).cast("bigint")
 
@@ -79,6 +90,8 @@ MEASURES: Mapping[str, Measure] = {
     "n_lines": lambda text: F.size(_lines(text)).cast("bigint"),
     "n_dup_lines": lambda text: repeated_line_count(_lines(text)).cast("bigint"),
     "n_repeat_words": lambda text: let(words(text), repeated_word_count),
+    "n_letters": lambda text: F.length(F.regexp_replace(whole_text(text), r"[^\p{L}]+", "")).cast("bigint"),
+    "n_top_word": lambda text: let(words(text), top_word_count),
 }
 
 #: Whether a document fails, given a function from measure names to columns.
@@ -87,11 +100,14 @@ RULES: Mapping[str, Rule] = {
     "symbol_heavy": lambda m: 10 * m("n_symbols") > m("n_words"),
     "repeated_lines": lambda m: 2 * m("n_dup_lines") > m("n_lines"),
     "repetitive": lambda m: 100 * m("n_repeat_words") > 50 * m("n_words"),
+    "few_letters": lambda m: 2 * m("n_letters") < m("word_chars"),
+    "monotonous": lambda m: 10 * m("n_top_word") > 3 * m("n_words"),
 }
 
 
 def text_measures(text: Column) -> Column:
-    """Struct of all ``MEASURES``, with the text split only once."""
+    """Struct of the counts that are reported for every text, whatever the rules say, with
+    the text split only once."""
     def of(w: Column) -> Column:
         return let(F.struct(F.array_join(w, "").alias("joined"), _lines(text).alias("lines")), lambda x: F.struct(
             F.size(w).cast("bigint").alias("n_words"),
@@ -103,9 +119,9 @@ def text_measures(text: Column) -> Column:
     return let(words(text), of)
 
 
-def measured(text: Column) -> Callable[[str], Column]:
-    """Measures computed when a rule asks for them."""
-    return lambda name: MEASURES[name](text)
+def measured(text: Column, known: Mapping[str, Column] | None = None) -> Callable[[str], Column]:
+    """Measures computed when a rule asks for them, unless they are ``known``."""
+    return lambda name: known[name] if known and name in known else MEASURES[name](text)
 
 
 def rule_order(docs: DataFrame, rules: Mapping[str, Rule] = RULES,

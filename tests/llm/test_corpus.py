@@ -34,6 +34,18 @@ def test_rule_order_does_not_change_the_verdict(docs):
     assert kept(names) == kept(names[::-1]) == sorted(r["doc_id"] or 0 for r in quality.passing(docs).collect())
 
 
+def test_costly_rules_find_what_counts_miss(spark):
+    # made-up texts: distinct words; the same with every third word alike; numbers; nothing
+    plain_words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(120)]
+    alike = [w if i % 3 else "same" for i, w in enumerate(plain_words)]
+    texts = [" ".join(plain_words), " ".join(alike), " ".join(str(1000 + i) for i in range(90)), "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    top = docs.select("doc_id", quality.MEASURES["n_top_word"](F.col("text")))
+    _same(top, [(0, 1), (1, 40), (2, 1), (3, 0), (4, 0)])
+    first = docs.select("doc_id", quality.first_failed_rule(quality.measured(F.col("text")), list(quality.RULES)))
+    _same(first, [(0, None), (1, "monotonous"), (2, "few_letters"), (3, "too_short"), (4, "too_short")])
+
+
 def test_personal_data_positions(docs, rows):
     found = docs.select(personal_data.span_text(personal_data.checked_spans(F.col("text"))))
     _same(found, [(",".join(f"{k}:{a}:{b}" for k, a, b in plain.personal(r[1])),) for r in rows])
