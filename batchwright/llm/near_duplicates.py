@@ -60,17 +60,35 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return found[new], np.searchsorted(row[new], np.arange(len(count) + 1))
 
 
-def signatures(elements: np.ndarray, first: np.ndarray, k: int, darts: int) -> np.ndarray:
+def _unit_cells(elements: np.ndarray, first: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Elements cut into cells of weight 1, the last one of each partly filled: the cells,
+    where each set's begin (and the total) and how far they are filled."""
+    count = np.ceil(weights).astype(np.int64)
+    ends = np.append(0, np.cumsum(count))
+    nth = np.arange(ends[-1]) - np.repeat(ends[:-1], count)
+    cells = np.repeat(elements, count)
+    cells = np.where(nth > 0, mixed(cells + nth.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)), cells)
+    return cells, ends[first], np.minimum(np.repeat(weights, count) - nth, 1.0)
+
+
+def signatures(elements: np.ndarray, first: np.ndarray, k: int, darts: int,
+               weights: np.ndarray | None = None) -> np.ndarray:
     """``k`` values for each set: the earliest dart of every coordinate.
 
+    With positive ``weights`` of the elements, two sets agree on a coordinate with a
+    probability equal to their weighted Jaccard similarity; without, all weigh 1.
+
     The rank axis is cut into cells. The number of darts an element gets in a cell
     is Poisson distributed, and that number, the darts' ranks and coordinates all
     come from hashes. A set looks at ranks up to ``darts / size``, which is where
     it has seen that many darts."""
-    sizes = np.diff(first)
+    filled = None
+    if weights is not None:
+        elements, first, filled = _unit_cells(elements, first, weights)
+    sizes = np.diff(first) if filled is None else np.diff(np.append(0.0, np.cumsum(filled))[first])
     best = np.full(len(sizes) * k, np.iinfo(np.uint64).max, dtype=np.uint64)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    limit = (darts / np.maximum(sizes, 1))[row]
+    row = np.repeat(np.arange(len(sizes)), np.diff(first))
+    limit = (darts / np.maximum(sizes, 1e-9))[row]
     low, cell = 0.0, 0
     while len(elements):
         high = (0.25, 1.0)[cell] if cell < 2 else low + 1
@@ -85,6 +103,9 @@ def signatures(elements: np.ndarray, first: np.ndarray, k: int, darts: int) -> n
             dart = mixed(own[hit] + np.uint64((nth + 1) * 0x9FB21C651E98DF25 % 2**64))
             rank = (low + width * (dart >> np.uint64(11)).astype(np.float64) / 2.0**53).astype(np.float32)
             seen = rank <= limit[hit]
+            if filled is not None:
+                height = mixed(dart ^ np.uint64(0x94D049BB133111EB)) >> np.uint64(11)
+                seen &= height.astype(np.float64) / 2.0**53 < filled[hit]
             label = mixed(dart)[seen]
             place = row[hit][seen] * k + (label % np.uint64(k)).astype(np.int64)
             value = (rank[seen].view(np.uint32).astype(np.uint64) << np.uint64(32)) | (label >> np.uint64(32))
@@ -94,6 +115,7 @@ def signatures(elements: np.ndarray, first: np.ndarray, k: int, darts: int) -> n
         low, cell = high, cell + 1
         more = limit > low
         elements, row, limit = elements[more], row[more], limit[more]
+        filled = filled if filled is None else filled[more]
     return best.reshape(len(sizes), k)
 
 
