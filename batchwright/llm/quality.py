@@ -90,7 +90,8 @@ MEASURES: Mapping[str, Measure] = {
     "n_lines": lambda text: F.size(_lines(text)).cast("bigint"),
     "n_dup_lines": lambda text: repeated_line_count(_lines(text)).cast("bigint"),
     "n_repeat_words": lambda text: let(words(text), repeated_word_count),
-    "n_letters": lambda text: F.length(F.regexp_replace(whole_text(text), r"[^\p{L}]+", "")).cast("bigint"),
+    # One match a word: from its first letter to its end.
+    "n_letter_words": lambda text: F.regexp_count(whole_text(text), F.lit(r"\p{L}[^\x20\x09-\x0D]*+")).cast("bigint"),
     "n_top_word": lambda text: let(words(text), top_word_count),
 }
 
@@ -100,7 +101,7 @@ RULES: Mapping[str, Rule] = {
     "symbol_heavy": lambda m: 10 * m("n_symbols") > m("n_words"),
     "repeated_lines": lambda m: 2 * m("n_dup_lines") > m("n_lines"),
     "repetitive": lambda m: 100 * m("n_repeat_words") > 50 * m("n_words"),
-    "few_letters": lambda m: 2 * m("n_letters") < m("word_chars"),
+    "few_letters": lambda m: 2 * m("n_letter_words") < m("n_words"),
     "monotonous": lambda m: 10 * m("n_top_word") > 3 * m("n_words"),
 }
 
