@@ -73,6 +73,20 @@ def test_backlog_never_exports_a_contact_twice(spark, golden, tmp_path):
                      for kind, markets in run.items() for market, v in markets.items()}
 
 
+def test_backlog_searches_the_tables_once(spark, tmp_path, monkeypatch):
+    folder = write_golden_tables(spark, str(tmp_path))
+    # two more made-up workbooks, and links that no run reads
+    spark.createDataFrame([("100#1", "2022", 3, 5, f"approved_cases_000{n}.xlsx", 2) for n in (8, 9)],
+                          SCHEMAS["approvals"]).write.mode("append").parquet(f"{folder}/approvals.parquet")
+    unread = spark.createDataFrame([(10**6 + i, "Case", 10**6 + i, 1, None, None, None) for i in range(50)], SCHEMAS["model_tags"])
+    unread.write.mode("append").parquet(f"{folder}/model_tags.parquet")
+    assert cycles.reachable(CrmTables(spark, folder)).model_tags.where("id >= 1000000").isEmpty()
+    states, plan = [], cycles.fixed_plan
+    monkeypatch.setattr(cycles, "fixed_plan", lambda tables: states.append(1) or plan(tables))
+    runs = cycles.approval_backlog_runs(spark, folder).select("run_no").distinct().count()
+    assert runs == 3 and len(states) == runs + 1
+
+
 def test_entities_with_contradicting_rows(spark, golden):
     assert [tuple(r) for r in reviewing.entity_import_conflicts(spark, golden).collect()] == [(2, 2, 1, 2, 1, 2)]
 
