@@ -64,6 +64,15 @@ def test_other_spellings_are_added(spark):
     assert all(set(r["value"]) == want(r["doc_id"]) for r in found)
 
 
+def test_span_model_learns_from_every_document(spark, monkeypatch):
+    # made-up addresses, one in each of more documents than would fit a small sample
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('user', id, ' (at) mail.example.com') AS text")
+    learned, saved = [], personal_data.saved
+    monkeypatch.setattr(personal_data, "saved", lambda rows, purpose: learned.append(saved(rows, purpose)) or learned[-1])
+    assert personal_data.fit_span_model(docs) is None  # all of them are personal data
+    assert learned[0].agg(F.sum("n")).first()[0] == 30_000
+
+
 def test_redaction_names_the_kind(spark):
     row = spark.createDataFrame([("to a@b.example.com now",)], "text string").select(
         personal_data.redacted(F.col("text"), personal_data.checked_spans(F.col("text")))).first()
