@@ -8,6 +8,7 @@ from batchwright.operators.batches import campaign_latest_batch, market_latest_b
 from batchwright.operators.history import existing_at
 from batchwright.operators.profile_history import profile_history
 from batchwright.plans import batching
+from batchwright.sources import refresh
 from batchwright.sources.jdbc import read_landed
 from batchwright.sources.landing import write_version
 from batchwright.sources.refresh import refresh_tables
@@ -72,13 +73,24 @@ def test_refresh_reads_changes_once(spark, tmp_path):
     now = [row(1, "x", old, old), row(2, "B", old, new), row(3, "c", old, old, new), row(4, "d", None, None),
            row(5, "e", new, new), row(5, "e", new, new)]
     source = lambda name: spark.createDataFrame(now, SCHEMAS[name])
-    refresh = lambda: [tuple(r) for r in refresh_tables(spark, landed, source, since, ["entities"]).collect()]
+    refreshed = lambda: [tuple(r) for r in refresh_tables(spark, landed, source, since, ["entities"]).collect()]
     held = lambda: sorted((r["id"], r["name"], r["deleted_at"]) for r in read_landed(spark, landed, "entities").collect())
-    assert refresh() == [("entities", 1, 2, 2, 4)]
+    assert refreshed() == [("entities", 1, 2, 2, 4)]
     after = [(1, "a", None), (2, "B", None), (3, "c", new), (4, "d", None), (5, "e", None)]
     versions = os.listdir(f"{landed}/entities")
     assert held() == after
-    assert refresh() == [("entities", 0, 0, 5, 4)] and os.listdir(f"{landed}/entities") == versions
+    assert refreshed() == [("entities", 0, 0, 5, 4)] and os.listdir(f"{landed}/entities") == versions
     # a refresh that stops before its version is complete leaves the tables readable
     os.makedirs(f"{landed}/entities/v-99999999999999999999-stopped")
     assert held() == after
+
+
+def test_refresh_goes_through_a_landed_table_once(spark, tmp_path, monkeypatch):
+    landed, since, old = str(tmp_path / "landed"), T(2024, 1, 1), T(2023, 1, 1)
+    rows = [(i, "made up", None, old, old, None) for i in range(20)]
+    write_version(spark.createDataFrame(rows, SCHEMAS["entities"]), f"{landed}/entities")
+    now = spark.createDataFrame(rows[1:] + [(0, "made up", None, old, old, since)], SCHEMAS["entities"])
+    reads = []
+    monkeypatch.setattr(refresh, "read_landed", lambda *a: reads.append(a) or read_landed(*a))
+    found = refresh_tables(spark, landed, lambda name: now, since, ["entities"])
+    assert [tuple(r) for r in found.collect()] == [("entities", 0, 1, 19, 19)] and len(reads) == 1
